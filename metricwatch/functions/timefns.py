@@ -36,8 +36,14 @@ def plus_seconds(c, seconds) -> Column:
 
 
 def bucket_start(c, seconds: int = 900) -> Column:
-    """Start of the tumbling bucket of width ``seconds`` holding ``c`` (aligned to the epoch)."""
-    return F.window(col_of(c), f"{int(seconds)} seconds").start
+    """Start of the tumbling bucket of width ``seconds`` holding ``c`` (aligned to the epoch).
+
+    Plain microsecond arithmetic: stays ``timestamp_ntz``, stays in generated
+    code, and any number of bucket widths can appear in one plan.
+    """
+    c = col_of(c)
+    micros = F.timestamp_diff("MICROSECOND", ntz(EPOCH), c)
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(int(seconds) * 1_000_000)), c)
 
 
 def floor_to(value: dt.datetime, seconds: int) -> dt.datetime:
