@@ -61,23 +61,51 @@ def rolling_bands(series: DataFrame, settings: MonitorSettings, keys: Sequence[s
     return out.select(*keys, "metric", "bucket", "value", "q1", "q3", "iqr", "lower", "upper")
 
 
-def score_prior(rows: DataFrame, prior_col: str, k: Column) -> DataFrame:
-    """Judge ``value`` against the IQR band and mean of the array ``prior_col``.
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``body(v)`` with ``v`` bound to ``value`` once (a one-element ``transform``).
 
-    Band, centre and verdict are NULL when the prior holds no value or the value
-    is NULL.
+    Later filters and projections that reference the result copy one node
+    instead of re-expanding ``value``'s whole expression at every use.
     """
-    s = sorted_values(prior_col)
-    ok = (F.size(s) > 0) & F.col("value").isNotNull()
-    out = (rows.withColumn("_s", s)
-           .withColumn("_q1", quantile_of_sorted("_s", 0.25))
-           .withColumn("_q3", quantile_of_sorted("_s", 0.75))
-           .withColumn("lower", F.when(ok, iqr_lower("_q1", "_q3", k)))
-           .withColumn("upper", F.when(ok, iqr_upper("_q1", "_q3", k)))
-           .withColumn("center", F.when(ok, r2(array_mean(prior_col))))
-           .withColumn("is_anomaly", outside_band("value", "lower", "upper"))
-           .withColumn("deviation_pct", deviation_pct("value", "center")))
-    return out.drop("_s", "_q1", "_q3")
+    return F.transform(F.array(value), body)[0]
+
+
+def verdict_of_prior(prior: Column, value: Column, k: Column) -> Column:
+    """Struct ``(lower, upper, center, is_anomaly, deviation_pct)`` of ``value`` against ``prior``.
+
+    IQR fences of the prior's exact quartiles, centre = its mean.  Every field
+    is NULL when the prior holds no value or the value is NULL.
+    """
+    def fields(p: Column, s: Column) -> Column:
+        ok = (F.size(s) > 0) & value.isNotNull()
+        q1, q3 = quantile_of_sorted(s, 0.25), quantile_of_sorted(s, 0.75)
+        lower = F.when(ok, iqr_lower(q1, q3, k))
+        upper = F.when(ok, iqr_upper(q1, q3, k))
+        center = F.when(ok, r2(array_mean(p)))
+        return F.struct(lower.alias("lower"), upper.alias("upper"), center.alias("center"))
+
+    band = _bind(prior, lambda p: _bind(sorted_values(p), lambda s: fields(p, s)))
+
+    def judged(b: Column) -> Column:
+        return F.struct(b["lower"].alias("lower"), b["upper"].alias("upper"), b["center"].alias("center"),
+                        outside_band(value, b["lower"], b["upper"]).alias("is_anomaly"),
+                        deviation_pct(value, b["center"]).alias("deviation_pct"))
+
+    return _bind(band, judged)
+
+
+def prior_quartiles(prior: Column) -> Column:
+    """Struct ``(count, q1, q3)`` of the non-null values of ``prior``, sorted once."""
+    return _bind(sorted_values(prior), lambda s: F.struct(
+        F.size(s).alias("count"), quantile_of_sorted(s, 0.25).alias("q1"), quantile_of_sorted(s, 0.75).alias("q3")))
+
+
+def score_prior(rows: DataFrame, prior_col: str, k: Column) -> DataFrame:
+    """Judge ``value`` against the IQR band and mean of the array ``prior_col``."""
+    v = verdict_of_prior(F.col(prior_col), F.col("value"), k)
+    out = rows.withColumn("_v", v)
+    return out.select("*", *[F.col(f"_v.{c}").alias(c)
+                             for c in ("lower", "upper", "center", "is_anomaly", "deviation_pct")]).drop("_v")
 
 
 VERDICT_COLUMNS = ("metric", "bucket", "value", "lower", "upper", "center", "is_anomaly", "deviation_pct")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.config import DEFAULT_AS_OF, MonitorSettings
-from metricwatch.operators import alerts, quality
+from metricwatch.operators import alerts, quality, rolling, rollup, seasonal
 from metricwatch.plans import product
 from metricwatch.sources import schemas, store, tables
 
@@ -86,17 +86,20 @@ def _run(spark: SparkSession, data_dir: str, detector: str, as_of: dt.datetime,
     settings = require_valid_settings(spark, data_dir)
     root = _root(spark, data_dir, root)
     stamp = _stamp(as_of)
+    # The bucket series is scanned and aggregated once; verdicts, alerts and charts reuse it.
     if detector == "seasonal":
-        verdicts = product.latest_seasonal(spark, data_dir, as_of, settings)
-        charts = product.seasonal_chart_series(spark, data_dir, as_of, settings)
+        series = store.cut_lineage(product.seasonal_series(spark, data_dir, as_of))
+        latest = rollup.latest_per_series(seasonal.seasonal_verdicts(series, as_of, settings))
     else:
-        verdicts = product.latest_rolling(spark, data_dir, as_of, settings)
-        charts = product.rolling_chart_series(spark, data_dir, as_of, settings)
-    verdicts = _write_and_read(verdicts.select(*product.seasonal.VERDICT_COLUMNS),
+        series = store.cut_lineage(product.rolling_series(spark, data_dir, as_of))
+        latest = rollup.latest_per_series(rolling.rolling_verdicts(series, settings))
+    verdicts = _write_and_read(latest.select(*seasonal.VERDICT_COLUMNS),
                                os.path.join(root, "verdicts", detector, f"as_of={stamp}"))
     candidates = alerts.to_alert_records(verdicts, detector, settings, sent_at=as_of)
     append_alerts(spark, data_dir, candidates, f"{detector}-all-{stamp}", root)
-    _write_and_read(charts, os.path.join(root, "charts", detector, f"as_of={stamp}"))
+    chart = product.seasonal_chart_series if detector == "seasonal" else product.rolling_chart_series
+    _write_and_read(chart(spark, data_dir, as_of, settings, series=series, latest=verdicts),
+                    os.path.join(root, "charts", detector, f"as_of={stamp}"))
     return verdicts
 
 

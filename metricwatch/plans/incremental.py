@@ -4,7 +4,8 @@ A run with cutoff ``c`` takes the rows that arrived in ``[previous cutoff, c)``,
 aggregates them per (bucket, user) and appends these partials to a state table
 (partitioned by bucket day and run).  Only the buckets those rows touch are
 then recomputed — from all their partials, so distinct users stay exact across
-merges — and rewritten in the bucket table, which is partitioned by bucket.
+merges — and written as that run's folder of the bucket table; a reader takes,
+for each bucket, its row from the newest commit that touched it.
 A run commits by writing its progress record last; a restart resumes after
 the last committed run, and a run that died half way is redone from scratch,
 rewriting the same partitions (nothing is counted twice).
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.config import BUCKET_SECONDS
-from metricwatch.functions.timefns import EPOCH, bucket_start, ntz
+from metricwatch.functions.timefns import bucket_start, ntz
 from metricwatch.operators.rollup import FEED_COLUMNS, ctr_of
 from metricwatch.sources import store, tables
 
@@ -79,9 +80,8 @@ def _commit(spark: SparkSession, feed: DataFrame, root: str, lo: dt.datetime | N
     metrics = (per_user.groupBy("bucket")
                .agg(F.count("user_id").alias("feed_users"), F.sum("views").alias("views"),
                     F.sum("likes").alias("likes"))
-               .withColumn("ctr", ctr_of(F.col("likes"), F.col("views")))
-               .withColumn("bucket_id", _bucket_id(F.col("bucket"))))
-    store.write_partitioned(metrics, table_path, ["bucket_id"])
+               .withColumn("ctr", ctr_of(F.col("likes"), F.col("views"))))
+    metrics.write.mode("overwrite").parquet(os.path.join(table_path, f"commit={runs_done}"))
 
 
 def incremental_bucket_rollup(spark: SparkSession, data_dir: str, cutoffs: Sequence[dt.datetime] | None = None,
@@ -103,4 +103,13 @@ def incremental_bucket_rollup(spark: SparkSession, data_dir: str, cutoffs: Seque
     if not store.exists(spark, table):
         return spark.createDataFrame([], "bucket timestamp_ntz, feed_users bigint, views bigint, likes bigint, "
                                          "ctr double")
-    return spark.read.parquet(table).select("bucket", *FEED_COLUMNS)
+    return current_buckets(spark, table)
+
+
+def current_buckets(spark: SparkSession, table: str) -> DataFrame:
+    """Each bucket's row from the newest committed run that touched it."""
+    commits = [os.path.join(table, d) for d in store.list_dirs(spark, table)
+               if d.startswith("commit=") and store.committed(spark, os.path.join(table, d))]
+    rows = spark.read.option("basePath", table).parquet(*commits)
+    newest = F.max_by(F.struct(*FEED_COLUMNS), F.col("commit")).alias("_row")
+    return rows.groupBy("bucket").agg(newest).select("bucket", *[F.col(f"_row.{c}").alias(c) for c in FEED_COLUMNS])

@@ -223,17 +223,22 @@ def latest_rolling(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFA
 # ---------------------------------------------------------------- chart series
 
 def seasonal_chart_series(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                          settings: MonitorSettings | None = None) -> DataFrame:
+                          settings: MonitorSettings | None = None, series: DataFrame | None = None,
+                          latest: DataFrame | None = None) -> DataFrame:
     """For alerting metrics: twelve observed hours in the band, the band twelve hours ahead.
 
     Today's buckets before ``cut = floor(as_of) - 12 h`` move one day ahead with
-    a NULL value (the forecast half); later ones keep their value.
+    a NULL value (the forecast half); later ones keep their value.  ``series``
+    and ``latest`` let a check run pass the bucket series and verdicts it has
+    already materialised.
     """
     settings = settings or tables.load_settings(spark, data_dir)
-    series = seasonal_series(spark, data_dir, as_of)
+    series = series if series is not None else seasonal_series(spark, data_dir, as_of)
     history, today = seasonal.split_history_today(series, as_of)
     band = seasonal.seasonal_band(seasonal.slot_quartiles(history), settings)
-    alerting = latest_seasonal(spark, data_dir, as_of, settings).where(F.col("is_anomaly")).select("metric")
+    if latest is None:
+        latest = rollup.latest_per_series(seasonal.seasonal_verdicts(series, as_of, settings))
+    alerting = latest.where(F.col("is_anomaly")).select("metric")
     cut = ntz(floor_to(as_of, BUCKET_SECONDS) - dt.timedelta(hours=12))
     forecast = F.col("is_forecast")
     rows = (today.join(alerting, "metric", "left_semi")
@@ -248,13 +253,20 @@ def seasonal_chart_series(spark: SparkSession, data_dir: str, as_of: dt.datetime
 
 
 def rolling_chart_series(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                         settings: MonitorSettings | None = None) -> DataFrame:
+                         settings: MonitorSettings | None = None, series: DataFrame | None = None,
+                         latest: DataFrame | None = None) -> DataFrame:
     """For alerting metrics: today's line, yesterday's line and the band including each bucket."""
     settings = settings or tables.load_settings(spark, data_dir)
-    alerting = latest_rolling(spark, data_dir, as_of, settings).where(F.col("is_anomaly")).select("metric")
-    bands = rolling.rolling_bands(rolling_series(spark, data_dir, as_of), settings).join(alerting, "metric",
-                                                                                          "left_semi")
-    prev = day_over_day_metrics(spark, data_dir, as_of).select("metric", "bucket", "value_prev")
+    series = series if series is not None else rolling_series(spark, data_dir, as_of)
+    if latest is None:
+        latest = rollup.latest_per_series(rolling.rolling_verdicts(series, settings))
+    alerting = latest.where(F.col("is_anomaly")).select("metric")
+    bands = rolling.rolling_bands(series.join(alerting, "metric", "left_semi"), settings)
+    feed, msgs = _events(spark, data_dir)
+    yday = rollup.product_series(feed, msgs, _ago(as_of, ROLLING_SPAN_SECONDS + DAY_SECONDS),
+                                 _ago(as_of, DAY_SECONDS))
+    prev = yday.select("metric", plus_seconds("bucket", DAY_SECONDS).alias("bucket"),
+                       F.col("value").alias("value_prev"))
     title = by_metric({m: s.label for m, s in settings.rolling.items()})
     return (bands.join(prev, ["metric", "bucket"], "left")
             .withColumn("is_forecast", F.lit(False)).withColumn("title", title)

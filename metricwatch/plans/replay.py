@@ -180,11 +180,21 @@ def tune_seasonal_k(spark: SparkSession, data_dir: str, k_values: Sequence[float
 
 def tune_rolling_window(spark: SparkSession, data_dir: str, n_values: Sequence[int] = ROLLING_N_GRID,
                         k_values: Sequence[float] = ROLLING_K_GRID) -> DataFrame:
-    """Per metric, the rolling window length and multiplier with the best F1 against the incidents."""
+    """Per metric, the rolling window length and multiplier with the best F1 against the incidents.
+
+    Quartiles and means are computed once per window length; the multipliers
+    only move the fences, so they fan out afterwards.
+    """
     rows = _rolling_rows(spark, data_dir, ROLLING_REPLAY_FROM, ROLLING_REPLAY_TO, max(n_values))
-    rows = (rows.withColumn("n", F.explode(F.array(*[F.lit(int(n)) for n in n_values])))
-            .withColumn("k", F.explode(F.array(*[F.lit(float(k)) for k in k_values]))))
-    verdicts = _judge_prior(rows, F.col("n"), F.col("k")).select("metric", "bucket", "n", "k", "is_anomaly")
+    rows = rows.withColumn("n", F.explode(F.array(*[F.lit(int(n)) for n in n_values])))
+    prior = F.filter(rolling.prior_rows(F.col("n")), lambda x: x.isNotNull())
+    stats = rolling.prior_quartiles(prior)
+    judged = (rows.withColumn("_q", stats)
+              .where(F.col("value").isNotNull() & (F.col("_q.count") > 0))
+              .withColumn("k", F.explode(F.array(*[F.lit(float(k)) for k in k_values]))))
+    q1, q3 = F.col("_q.q1"), F.col("_q.q3")
+    verdicts = judged.select("metric", "bucket", "n", "k", outside_band(
+        "value", iqr_lower(q1, q3, F.col("k")), iqr_upper(q1, q3, F.col("k"))).alias("is_anomaly"))
     best = _f1_table(_labelled(verdicts, tables.incidents(spark, data_dir)), ["n", "k"])
     return best.select("metric", F.col("n").cast("int").alias("n"), "k", "f1", "anomalies")
 
