@@ -31,12 +31,20 @@ DETECTORS = ("rolling", "seasonal")
 MAX_SETTINGS_ROWS = 1_000
 
 
+def _int(v):
+    return None if v is None else int(v)
+
+
+def _float(v):
+    return None if v is None or v != v else float(v)
+
+
 @dataclass(frozen=True)
 class RollingSpec:
     metric: str
     label: str
-    window_rows: int
-    k: float
+    window_rows: int | None
+    k: float | None
     destination: str
     chart_url: str
     dashboard_url: str
@@ -46,10 +54,10 @@ class RollingSpec:
 class SeasonalSpec:
     metric: str
     label: str
-    k: float
-    smooth_slots: int
-    pre_offset: float
-    post_offset: float
+    k: float | None
+    smooth_slots: int | None
+    pre_offset: float | None
+    post_offset: float | None
     destination: str
     chart_url: str
     dashboard_url: str
@@ -65,7 +73,9 @@ class MonitorSettings:
         """Read the (small, fixed) settings table into frozen specs.
 
         Exact copies of a row collapse to one; unknown metrics or detectors are
-        ignored here (``settings_problems`` reports them).
+        ignored here (``settings_problems`` reports them).  A missing number stays
+        ``None``: a rolling band without a window is empty (NULL), a seasonal
+        profile without its parameters has no bounds and scores nothing.
         """
         rows = settings.distinct().limit(MAX_SETTINGS_ROWS + 1).collect()
         if len(rows) > MAX_SETTINGS_ROWS:
@@ -77,12 +87,12 @@ class MonitorSettings:
                 continue
             if r["detector"] == "rolling":
                 rolling[r["metric"]] = RollingSpec(
-                    r["metric"], r["label"], int(r["window_rows"]), float(r["k"]),
+                    r["metric"], r["label"], _int(r["window_rows"]), _float(r["k"]),
                     r["destination"], r["chart_url"], r["dashboard_url"])
             elif r["detector"] == "seasonal":
                 seasonal[r["metric"]] = SeasonalSpec(
-                    r["metric"], r["label"], float(r["k"]), int(r["smooth_slots"]),
-                    float(r["pre_offset"]), float(r["post_offset"]),
+                    r["metric"], r["label"], _float(r["k"]), _int(r["smooth_slots"]),
+                    _float(r["pre_offset"]), _float(r["post_offset"]),
                     r["destination"], r["chart_url"], r["dashboard_url"])
         return MonitorSettings(rolling, seasonal)
 
@@ -92,6 +102,12 @@ class MonitorSettings:
                     for m, s in self.seasonal.items()}
         return MonitorSettings(self.rolling, seasonal)
 
+    def max_window_rows(self) -> int:
+        return max([s.window_rows for s in self.rolling.values() if s.window_rows] or [1])
+
+    def max_smooth_slots(self) -> int:
+        return max([s.smooth_slots for s in self.seasonal.values() if s.smooth_slots] or [1])
+
     def without_offsets(self) -> "MonitorSettings":
         seasonal = {m: SeasonalSpec(s.metric, s.label, s.k, s.smooth_slots, 0.0, 0.0,
                                     s.destination, s.chart_url, s.dashboard_url)
@@ -103,7 +119,11 @@ def by_metric(values: dict[str, object], metric_col: str = "metric"):
     """A literal per-metric lookup as a Column (NULL for metrics not in ``values``)."""
     if not values:
         return F.lit(None)
+    known = [v for v in values.values() if v is not None]
+    if not known:
+        return F.lit(None)
+    kind = "string" if isinstance(known[0], str) else ("int" if isinstance(known[0], int) else "double")
     pairs = []
     for m, v in values.items():
-        pairs += [F.lit(m), F.lit(v)]
+        pairs += [F.lit(m), F.lit(v).cast(kind)]
     return F.create_map(*pairs)[F.col(metric_col)]

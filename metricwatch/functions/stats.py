@@ -66,11 +66,19 @@ def quantile_of_sorted(sorted_arr, p: float) -> Column:
     return F.when(n > 0, F.when(lo == hi, lo_v).otherwise(interp))
 
 
+# Exact type for sums of metric values (up to 10 decimal places).
+EXACT_SUM = "decimal(38,10)"
+
+
 def array_mean(arr) -> Column:
-    """Mean of the non-null elements, summed in array order; NULL when empty."""
+    """Mean of the non-null elements; NULL when empty.
+
+    The sum is exact (DECIMAL) and rounded to a double once before the division,
+    so the mean does not depend on the order of the values.
+    """
     vals = F.filter(col_of(arr), lambda x: x.isNotNull())
-    total = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(F.size(vals) > 0, total / F.size(vals))
+    total = F.aggregate(vals, F.lit(0).cast(EXACT_SUM), lambda acc, x: (acc + x.cast(EXACT_SUM)).cast(EXACT_SUM))
+    return F.when(F.size(vals) > 0, total.cast("double") / F.size(vals))
 
 
 def array_pop_sd(arr) -> Column:

@@ -45,7 +45,7 @@ def _n_and_k(settings: MonitorSettings):
     specs = settings.rolling
     n = by_metric({m: s.window_rows for m, s in specs.items()})
     k = by_metric({m: s.k for m, s in specs.items()})
-    return n, k, max([s.window_rows for s in specs.values()] or [1])
+    return n, k, settings.max_window_rows()
 
 
 def rolling_bands(series: DataFrame, settings: MonitorSettings, keys: Sequence[str] = ()) -> DataFrame:
@@ -124,15 +124,16 @@ def rolling_sigma_band(series: DataFrame, settings: MonitorSettings, keys: Seque
     specs = settings.rolling
     w = _series_window(keys)
     mean = sd = None
-    for n in sorted({s.window_rows for s in specs.values()}):
+    for n in sorted({s.window_rows for s in specs.values() if s.window_rows}):
         frame = w.rowsBetween(-(n - 1), 0)
         metrics = [m for m, s in specs.items() if s.window_rows == n]
         hit = F.col("metric").isin(metrics)
         mean = F.when(hit, F.avg("value").over(frame)) if mean is None else mean.when(hit, F.avg("value").over(frame))
         sd = (F.when(hit, F.stddev_pop("value").over(frame)) if sd is None
               else sd.when(hit, F.stddev_pop("value").over(frame)))
+    none = F.lit(None).cast("double")
     out = (series.where(F.col("metric").isin(list(specs)))
-           .withColumn("mean", mean).withColumn("sd", sd)
+           .withColumn("mean", none if mean is None else mean).withColumn("sd", none if sd is None else sd)
            .withColumn("lower", r2(F.col("mean") - 3 * F.col("sd")))
            .withColumn("upper", r2(F.col("mean") + 3 * F.col("sd")))
            .withColumn("is_anomaly", outside_band("value", "lower", "upper")))
@@ -174,6 +175,7 @@ def prior_rows(n: Column) -> Column:
     """The up to ``n`` rows before ``b`` from ``replay_prior``'s columns, oldest first."""
     frame = F.col("_frame")
     short = F.size(frame) < n
-    return (F.when(~short, last_n(frame, n))
+    return (F.when(n.isNull(), F.array().cast("array<double>"))
+            .when(~short, last_n(frame, n))
             .when(F.col("_b0_seen"), F.concat(F.array(F.col("_b0_value")), frame))
             .otherwise(frame))

@@ -64,7 +64,7 @@ def seasonal_band(quartiles: DataFrame, settings: MonitorSettings, keys: Sequenc
     m = by_metric({m: s.smooth_slots for m, s in specs.items()})
     pre = by_metric({m: (s.pre_offset if offsets else 0.0) for m, s in specs.items()})
     post = by_metric({m: (s.post_offset if offsets else 0.0) for m, s in specs.items()})
-    max_m = max([s.smooth_slots for s in specs.values()] or [1])
+    max_m = settings.max_smooth_slots()
     partition = [*keys, *extra, "metric"] + ([k_col] if k_col else [])
     w = Window.partitionBy(*partition).orderBy("slot").rowsBetween(-(max_m - 1), 0)
     out = (quartiles.where(F.col("metric").isin(list(specs)))
@@ -74,7 +74,8 @@ def seasonal_band(quartiles: DataFrame, settings: MonitorSettings, keys: Sequenc
            .withColumn("_hi_w", last_n(F.collect_list("hi").over(w), m))
            .withColumn("lower", r2(array_mean("_lo_w")) + post)
            .withColumn("upper", r2(array_mean("_hi_w")) + post))
-    return out.drop("_lo_w", "_hi_w")
+    # A profile row without bounds (unusable settings) cannot score anything.
+    return out.drop("_lo_w", "_hi_w").where(F.col("lower").isNotNull() & F.col("upper").isNotNull())
 
 
 def judge(rows: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ r AS (SELECT x.*, s.window_rows AS n, s.k,
         FROM series x JOIN monitor_settings s ON s.metric = x.metric AND s.detector = 'rolling'),
 w AS (SELECT a.slice, a.metric, a.bucket, a.value, a.k,
              quantile_cont(b.value, 0.25) AS q1, quantile_cont(b.value, 0.75) AS q3,
-             avg(b.value) AS mean, count(b.value) AS cnt
+             CAST(sum(CAST(b.value AS DECIMAL(38,10))) AS DOUBLE) / count(b.value) AS mean, count(b.value) AS cnt
         FROM r a LEFT JOIN r b ON a.slice = b.slice AND a.metric = b.metric AND b.rn BETWEEN a.rn - a.n AND a.rn - 1
        GROUP BY a.slice, a.metric, a.bucket, a.value, a.k),
 b AS (SELECT slice, metric, bucket, value,

@@ -45,6 +45,9 @@ def _between(lo_seconds: int | None, hi_seconds: int = 0) -> str:
 
 
 _CLOSED = f"bucket + INTERVAL 15 MINUTE <= {AS_OF}"
+_UNPIVOT_W = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS metric, bucket, CAST({m} AS DOUBLE) AS value FROM w"
+    for m in ("feed_users", "views", "likes", "ctr", "msg_users", "messages"))
 
 FEED_BUCKET_ROLLUP_SQL = _feed("TRUE")
 MESSAGE_BUCKET_ROLLUP_SQL = _msg("TRUE")
@@ -69,8 +72,7 @@ w AS (
          coalesce(f.likes, 0) AS likes, f.ctr, coalesce(m.msg_users, 0) AS msg_users,
          coalesce(m.messages, 0) AS messages
     FROM grid g LEFT JOIN f USING (bucket) LEFT JOIN m USING (bucket))
-SELECT metric, bucket, CAST(value AS DOUBLE) AS value
-  FROM (UNPIVOT w ON feed_users, views, likes, ctr, msg_users, messages INTO NAME metric VALUE value)"""
+{_UNPIVOT_W}"""
 
 DAY_OVER_DAY_METRICS_SQL = f"""
 WITH t AS (SELECT * FROM ({_long(_feed(_between(85000)), _msg(_between(85000)))}) WHERE {_CLOSED}),
@@ -107,11 +109,14 @@ f AS (SELECT q.*, {_r2("q1 - s.k * (q3 - q1)")} + {pre} AS lo, {_r2("q3 + s.k *
              s.smooth_slots AS m, {post} AS post,
              row_number() OVER (PARTITION BY {kk}q.metric ORDER BY slot) AS rn
         FROM q JOIN monitor_settings s ON s.metric = q.metric AND s.detector = 'seasonal'),
-sm0 AS (SELECT {kka}a.metric, a.slot, avg(b.lo) AS mlo, avg(b.hi) AS mhi
+sm0 AS (SELECT {kka}a.metric, a.slot, CAST(sum(CAST(b.lo AS DECIMAL(38,10))) AS DOUBLE) / count(b.lo) AS mlo,
+             CAST(sum(CAST(b.hi AS DECIMAL(38,10))) AS DOUBLE) / count(b.hi) AS mhi
          FROM f a JOIN f b ON a.metric = b.metric {kjoin} AND b.rn BETWEEN a.rn - a.m + 1 AND a.rn
         GROUP BY ALL),
-sm AS (SELECT f.*, {_r2("sm0.mlo")} + f.post AS lower, {_r2("sm0.mhi")} + f.post AS upper
-         FROM f JOIN sm0 ON sm0.metric = f.metric AND sm0.slot = f.slot {smjoin}),
+sm AS (SELECT * FROM (
+         SELECT f.*, {_r2("sm0.mlo")} + f.post AS lower, {_r2("sm0.mhi")} + f.post AS upper
+           FROM f JOIN sm0 ON sm0.metric = f.metric AND sm0.slot = f.slot {smjoin})
+        WHERE lower IS NOT NULL AND upper IS NOT NULL),
 v AS (SELECT t.*, sm.lower, sm.upper, (sm.lower + sm.upper) / 2 AS center
         FROM today t JOIN sm ON sm.metric = t.metric {tjoin} AND sm.slot = {_slot("t.bucket")})
 SELECT {kk}metric, bucket, value, lower, upper, center,
@@ -149,8 +154,7 @@ w AS (
          coalesce(f.likes, 0) AS likes, f.ctr, coalesce(m.msg_users, 0) AS msg_users,
          coalesce(m.messages, 0) AS messages
     FROM grid g LEFT JOIN f USING (bucket) LEFT JOIN m USING (bucket))
-SELECT metric, bucket, CAST(value AS DOUBLE) AS value
-  FROM (UNPIVOT w ON feed_users, views, likes, ctr, msg_users, messages INTO NAME metric VALUE value)"""))
+{_UNPIVOT_W}"""))
 
 
 def _rolling_verdicts(include_current: bool = False) -> str:
@@ -164,7 +168,8 @@ r AS (SELECT x.*, s.window_rows AS n, s.k,
         FROM series x JOIN monitor_settings s ON s.metric = x.metric AND s.detector = 'rolling'),
 w AS (SELECT a.metric, a.bucket, a.value, a.k,
              quantile_cont(b.value, 0.25) AS q1, quantile_cont(b.value, 0.75) AS q3,
-             avg(b.value) AS mean, stddev_pop(b.value) AS sd, count(b.value) AS cnt
+             CAST(sum(CAST(b.value AS DECIMAL(38,10))) AS DOUBLE) / count(b.value) AS mean, avg(b.value) AS avg_value,
+             stddev_pop(b.value) AS sd, count(b.value) AS cnt
         FROM r a LEFT JOIN r b ON a.metric = b.metric AND b.rn BETWEEN {lo_off} AND {hi_off}
        GROUP BY a.metric, a.bucket, a.value, a.k)
 SELECT * FROM w"""
@@ -176,8 +181,9 @@ SELECT metric, bucket, value, q1, q3, q3 - q1 AS iqr,
   FROM ({_rolling_verdicts(include_current=True)})"""
 
 ROLLING_SIGMA_BAND_SQL = f"""
-SELECT metric, bucket, value, mean, sd, {_r2("mean - 3 * sd")} AS lower, {_r2("mean + 3 * sd")} AS upper,
-       NOT ({_r2("mean - 3 * sd")} < value AND value < {_r2("mean + 3 * sd")}) AS is_anomaly
+SELECT metric, bucket, value, avg_value AS mean, sd, {_r2("avg_value - 3 * sd")} AS lower,
+       {_r2("avg_value + 3 * sd")} AS upper,
+       NOT ({_r2("avg_value - 3 * sd")} < value AND value < {_r2("avg_value + 3 * sd")}) AS is_anomaly
   FROM ({_rolling_verdicts(include_current=True)})"""
 
 ROLLING_VERDICTS_TODAY_SQL = f"""

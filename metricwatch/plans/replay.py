@@ -114,7 +114,7 @@ def rolling_backfill(spark: SparkSession, data_dir: str, first: dt.datetime = RO
     specs = settings.rolling
     n = by_metric({m: s.window_rows for m, s in specs.items()})
     k = by_metric({m: s.k for m, s in specs.items()})
-    max_n = max(s.window_rows for s in specs.values())
+    max_n = settings.max_window_rows()
     rows = _rolling_rows(spark, data_dir, first, end, max_n).where(F.col("metric").isin(list(specs)))
     return _judge_prior(rows, n, k).select(*VERDICT_COLUMNS)
 
@@ -218,7 +218,7 @@ def sigma_vs_iqr_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     n = by_metric({m: s.window_rows for m, s in specs.items()})
     k = by_metric({m: s.k for m, s in specs.items()})
     rows = _rolling_rows(spark, data_dir, ROLLING_REPLAY_FROM, ROLLING_REPLAY_TO,
-                         max(s.window_rows for s in specs.values())).where(F.col("metric").isin(list(specs)))
+                         settings.max_window_rows()).where(F.col("metric").isin(list(specs)))
     judged = _judge_prior(rows, n, k)
     mean, sd = array_mean("_prior"), array_pop_sd("_prior")
     lower, upper = r2(mean - 3 * sd), r2(mean + 3 * sd)

@@ -12,12 +12,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metricwatch.config import FEED_METRICS, MESSAGE_METRICS
 from metricwatch.operators import rollup as batch_rollup
 from metricwatch.plans import checks
-from metricwatch.sources import schemas, store, tables
+from metricwatch.sources import schemas, store
 from metricwatch.streaming import alerts as stream_alerts
 from metricwatch.streaming import dedup, points, rollup
 
@@ -39,56 +38,63 @@ def _run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _dedup(spark: SparkSession, data_dir: str, name: str, root: str | None) -> DataFrame:
+def _dedup(spark: SparkSession, data_dir: str, name: str, root: str | None, max_files: int | None) -> DataFrame:
     base = _root(spark, data_dir, f"{name}_dedup", root)
     out = os.path.join(base, "clean")
     schema = schemas.BY_NAME[name]
-    writer = source_stream(spark, data_dir, name).writeStream.foreachBatch(dedup.dedup_batch_writer(out, schema))
+    writer = source_stream(spark, data_dir, name, max_files).writeStream.foreachBatch(
+        dedup.dedup_batch_writer(out, schema))
     _run_to_end(writer, os.path.join(base, "checkpoint"))
     return spark.read.schema(schema).parquet(out)
 
 
-def stream_feed_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_feed_dedup(spark: SparkSession, data_dir: str, root: str | None = None,
+                      max_files: int | None = None) -> DataFrame:
     """Feed events without repeats or re-deliveries within 24 hours of the kept copy."""
-    return _dedup(spark, data_dir, "feed_actions", root)
+    return _dedup(spark, data_dir, "feed_actions", root, max_files)
 
 
-def stream_message_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_message_dedup(spark: SparkSession, data_dir: str, root: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
     """Message events without repeats or re-deliveries within 24 hours of the kept copy."""
-    return _dedup(spark, data_dir, "message_actions", root)
+    return _dedup(spark, data_dir, "message_actions", root, max_files)
 
 
 def _bucket_stream(spark: SparkSession, data_dir: str, name: str, kind: str, approx: bool,
-                   root: str | None) -> str:
+                   root: str | None, max_files: int | None = None) -> str:
     base = _root(spark, data_dir, f"{name}_buckets" + ("_approx" if approx else ""), root)
-    writer = source_stream(spark, data_dir, name).writeStream.foreachBatch(
+    writer = source_stream(spark, data_dir, name, max_files).writeStream.foreachBatch(
         rollup.bucket_batch_writer(base, kind, approx))
     _run_to_end(writer, os.path.join(base, "checkpoint"))
     return base
 
 
-def stream_feed_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_feed_metrics(spark: SparkSession, data_dir: str, root: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     """Closed feed buckets (one-hour lateness allowance), each emitted once; exact users."""
-    base = _bucket_stream(spark, data_dir, "feed_actions", rollup.FEED, False, root)
+    base = _bucket_stream(spark, data_dir, "feed_actions", rollup.FEED, False, root, max_files)
     return rollup.bucket_table(spark, base).select("bucket", *batch_rollup.FEED_COLUMNS)
 
 
-def stream_message_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_message_metrics(spark: SparkSession, data_dir: str, root: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
     """Closed messenger buckets (one-hour lateness allowance), each emitted once."""
-    base = _bucket_stream(spark, data_dir, "message_actions", rollup.MESSAGE, False, root)
+    base = _bucket_stream(spark, data_dir, "message_actions", rollup.MESSAGE, False, root, max_files)
     return rollup.bucket_table(spark, base).select("bucket", *batch_rollup.MESSAGE_COLUMNS)
 
 
-def stream_feed_metrics_approx(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_feed_metrics_approx(spark: SparkSession, data_dir: str, root: str | None = None,
+                               max_files: int | None = None) -> DataFrame:
     """Closed feed buckets with HLL-sketched distinct users (fixed state per bucket)."""
-    base = _bucket_stream(spark, data_dir, "feed_actions", rollup.FEED, True, root)
+    base = _bucket_stream(spark, data_dir, "feed_actions", rollup.FEED, True, root, max_files)
     return rollup.bucket_table(spark, base).select("bucket", *batch_rollup.FEED_COLUMNS)
 
 
-def stream_points_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_points_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
     """The current-value table of the metric points, maintained from a stream of reports."""
     base = _root(spark, data_dir, "metric_points_current", root)
-    writer = source_stream(spark, data_dir, "metric_points").writeStream.foreachBatch(
+    writer = source_stream(spark, data_dir, "metric_points", max_files).writeStream.foreachBatch(
         points.points_batch_writer(base))
     _run_to_end(writer, os.path.join(base, "checkpoint"))
     return points.current_table(spark, base)

@@ -38,7 +38,7 @@ def judge_rolling(new: DataFrame, history: DataFrame, settings: MonitorSettings)
     specs = settings.rolling
     n = by_metric({m: s.window_rows for m, s in specs.items()})
     k = by_metric({m: s.k for m, s in specs.items()})
-    max_n = max(s.window_rows for s in specs.values())
+    max_n = settings.max_window_rows()
     lo = new.agg(F.min("bucket").alias("lo")).collect()[0]["lo"]
     if lo is None:
         return new.limit(0)
