@@ -74,8 +74,9 @@ def lateness_profile(events: DataFrame, source: str, allowance_seconds: int = 36
 
 def settings_problems(settings: DataFrame) -> DataFrame:
     """One row per problem in the detector settings: missing, repeated, bad or unknown rows."""
-    spark = settings.sparkSession
-    expected = spark.createDataFrame([(m, d) for m in METRICS for d in DETECTORS], "metric string, detector string")
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(d).alias("detector"))
+                      for m in METRICS for d in DETECTORS])
+    expected = settings.sparkSession.range(1).select(F.inline(pairs))
     missing = (expected.join(settings.select("metric", "detector"), ["metric", "detector"], "left_anti")
                .withColumn("problem", F.lit("missing")))
     repeated = (settings.groupBy("metric", "detector").agg(F.count(F.lit(1)).alias("_n"))

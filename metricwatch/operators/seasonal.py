@@ -45,10 +45,12 @@ def slot_quartiles(history: DataFrame, keys: Sequence[str] = (), extra: Sequence
          .withColumn("slot", time_slot("bucket"))
          .groupBy(*keys, *extra, "metric", "slot")
          .agg(F.array_sort(F.collect_list("value")).alias("_v")))
-    return q.select(*keys, *extra, "metric", "slot", F.size("_v").cast("long").alias("n"),
-                    quantile_of_sorted("_v", 0.25).alias("q1"), quantile_of_sorted("_v", 0.5).alias("median"),
-                    quantile_of_sorted("_v", 0.75).alias("q3"),
-                    (quantile_of_sorted("_v", 0.75) - quantile_of_sorted("_v", 0.25)).alias("iqr"))
+    stats = F.transform(F.array(F.col("_v")), lambda v: F.struct(
+        F.size(v).cast("long").alias("n"), quantile_of_sorted(v, 0.25).alias("q1"),
+        quantile_of_sorted(v, 0.5).alias("median"), quantile_of_sorted(v, 0.75).alias("q3")))[0]
+    return (q.select(*keys, *extra, "metric", "slot", stats.alias("_s"))
+            .select(*keys, *extra, "metric", "slot", "_s.n", "_s.q1", "_s.median", "_s.q3",
+                    (F.col("_s.q3") - F.col("_s.q1")).alias("iqr")))
 
 
 def seasonal_band(quartiles: DataFrame, settings: MonitorSettings, keys: Sequence[str] = (),

@@ -88,7 +88,7 @@ def _run(spark: SparkSession, data_dir: str, detector: str, as_of: dt.datetime,
     stamp = _stamp(as_of)
     # The bucket series is scanned and aggregated once; verdicts, alerts and charts reuse it.
     if detector == "seasonal":
-        series = store.cut_lineage(product.seasonal_series(spark, data_dir, as_of))
+        series = product.seasonal_series(spark, data_dir, as_of)
         latest = rollup.latest_per_series(seasonal.seasonal_verdicts(series, as_of, settings))
     else:
         series = store.cut_lineage(product.rolling_series(spark, data_dir, as_of))

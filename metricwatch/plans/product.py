@@ -17,7 +17,7 @@ from metricwatch.config import (BUCKET_SECONDS, DAY_SECONDS, DEFAULT_AS_OF, FEED
                                 ROLLING_SPAN_SECONDS, SEASONAL_SPAN_SECONDS, MonitorSettings, by_metric)
 from metricwatch.functions.timefns import floor_to, ntz, plus_seconds, time_slot
 from metricwatch.operators import rolling, rollup, seasonal
-from metricwatch.sources import tables
+from metricwatch.sources import store, tables
 
 SECOND = dt.timedelta(seconds=1)
 
@@ -107,10 +107,15 @@ def message_metrics_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_series(spark: SparkSession, data_dir: str, as_of: dt.datetime,
                     bucket_seconds: int = BUCKET_SECONDS, keys=()) -> DataFrame:
-    """The six metrics per closed bucket from events of the ten days up to ``as_of``."""
+    """The six metrics per closed bucket from events of the ten days up to ``as_of``.
+
+    The series feeds both the history profile and today's verdicts.  It is one
+    row per series and bucket, so it is materialised once in the shared
+    checkpoint folder; the event logs are scanned once, not once per use.
+    """
     feed, msgs = _events(spark, data_dir)
-    return rollup.product_series(feed, msgs, _ago(as_of, SEASONAL_SPAN_SECONDS), as_of, closed_at=as_of,
-                                 bucket_seconds=bucket_seconds, keys=keys)
+    return store.cut_lineage(rollup.product_series(feed, msgs, _ago(as_of, SEASONAL_SPAN_SECONDS), as_of,
+                                                   closed_at=as_of, bucket_seconds=bucket_seconds, keys=keys))
 
 
 def slot_quartiles(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -167,7 +172,7 @@ def outage_aware_seasonal_check(spark: SparkSession, data_dir: str,
     lo = _ago(as_of, SEASONAL_SPAN_SECONDS)
     first = floor_to(lo, BUCKET_SECONDS)
     last = floor_to(as_of, BUCKET_SECONDS) - BUCKET_SECONDS * SECOND
-    series = rollup.gap_filled_product_series(feed, msgs, lo, as_of, first, last)
+    series = store.cut_lineage(rollup.gap_filled_product_series(feed, msgs, lo, as_of, first, last))
     verdicts = seasonal.seasonal_verdicts(series, as_of, settings)
     return rollup.latest_per_series(verdicts).select(*seasonal.VERDICT_COLUMNS)
 

@@ -31,7 +31,7 @@ from metricwatch.functions.stats import (array_mean, array_pop_sd, deviation_pct
                                          outside_band, quantile_of_sorted, r2, sorted_values)
 from metricwatch.functions.timefns import bucket_start, ntz, plus_seconds
 from metricwatch.operators import rolling, rollup, seasonal
-from metricwatch.sources import tables
+from metricwatch.sources import store, tables
 
 SEASONAL_REPLAY_FROM = dt.date(2025, 3, 13)
 SEASONAL_REPLAY_TO = dt.date(2025, 3, 17)          # exclusive
@@ -57,7 +57,8 @@ def _seasonal_replay(spark: SparkSession, data_dir: str, first_day: dt.date, end
     feed, msgs = tables.feed_actions(spark, data_dir), tables.message_actions(spark, data_dir)
     lo = _day_start(first_day) - dt.timedelta(days=HISTORY_DAYS)
     hi = _day_start(end_day)
-    series = rollup.product_series(feed, msgs, lo, hi, closed_at=hi)
+    # Profiles and judged buckets both read the series: materialise it once.
+    series = store.cut_lineage(rollup.product_series(feed, msgs, lo, hi, closed_at=hi))
     last_day = end_day - dt.timedelta(days=1)
     bands = seasonal.replay_profiles(series, first_day, last_day, settings, history_days=HISTORY_DAYS,
                                      k_values=k_values)
@@ -87,8 +88,9 @@ def _rolling_rows(spark: SparkSession, data_dir: str, first: dt.datetime, end: d
     tail_from = (BUCKET_SECONDS - span) % BUCKET_SECONDS          # where a check's scan starts inside B0
     tail = F.timestamp_diff("SECOND", bucket_start("time", BUCKET_SECONDS), F.col("time")) >= tail_from
     variants = {"": None, "_tail": tail}
-    f = rollup.feed_rollup(rollup.in_time_range(feed, lo, end), variants=variants)
-    m = rollup.message_rollup(rollup.in_time_range(msgs, lo, end), variants=variants)
+    # Full and partial buckets come from the same aggregation: materialise it once.
+    f = store.cut_lineage(rollup.feed_rollup(rollup.in_time_range(feed, lo, end), variants=variants))
+    m = store.cut_lineage(rollup.message_rollup(rollup.in_time_range(msgs, lo, end), variants=variants))
     full = (rollup.to_long(f.where("rows > 0"), FEED_METRICS)
             .unionByName(rollup.to_long(m.where("rows > 0"), MESSAGE_METRICS)))
     part = (rollup.to_long(f.where("rows_tail > 0").select(

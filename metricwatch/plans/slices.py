@@ -29,7 +29,8 @@ def _series(spark: SparkSession, data_dir: str, lo: dt.datetime, as_of: dt.datet
     """Current point values with ``lo <= bucket`` and ``bucket + 15 min <= as_of``."""
     pts = tables.metric_points(spark, data_dir).where(
         (F.col("bucket") >= ntz(lo)) & (plus_seconds("bucket", BUCKET_SECONDS) <= ntz(as_of)))
-    return points.current_points(pts).select("slice", "metric", "bucket", "value")
+    # One row per series and bucket, used for both history and today: materialised once.
+    return store.cut_lineage(points.current_points(pts).select("slice", "metric", "bucket", "value"))
 
 
 def metric_points_compact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
