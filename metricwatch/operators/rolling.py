@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.config import MonitorSettings, by_metric
-from metricwatch.functions.stats import (array_mean, array_pop_sd, deviation_pct, iqr_lower, iqr_upper,
+from metricwatch.functions.stats import (array_mean, deviation_pct, iqr_lower, iqr_upper,
                                          outside_band, quantile_of_sorted, r2, sorted_values)
 from metricwatch.functions.timefns import plus_seconds
 from metricwatch.operators.seasonal import last_n

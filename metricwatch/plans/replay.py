@@ -25,11 +25,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricwatch.config import (BUCKET_SECONDS, DAY_SECONDS, FEED_METRICS, MESSAGE_METRICS, ROLLING_SPAN_SECONDS,
+from metricwatch.config import (BUCKET_SECONDS, FEED_METRICS, MESSAGE_METRICS, ROLLING_SPAN_SECONDS,
                                 MonitorSettings, by_metric)
-from metricwatch.functions.stats import (array_mean, array_pop_sd, deviation_pct, iqr_lower, iqr_upper,
-                                         outside_band, quantile_of_sorted, r2, sorted_values)
-from metricwatch.functions.timefns import bucket_start, ntz, plus_seconds
+from metricwatch.functions.stats import array_mean, array_pop_sd, iqr_lower, iqr_upper, outside_band, r2
+from metricwatch.functions.timefns import bucket_start, ntz
 from metricwatch.operators import rolling, rollup, seasonal
 from metricwatch.sources import store, tables
 

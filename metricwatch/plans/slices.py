@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.config import (BUCKET_SECONDS, DAY_SECONDS, DEFAULT_AS_OF, ROLLING_SPAN_SECONDS,
+from metricwatch.config import (BUCKET_SECONDS, DEFAULT_AS_OF, ROLLING_SPAN_SECONDS,
                                 SEASONAL_SPAN_SECONDS, MonitorSettings)
 from metricwatch.functions.timefns import ntz, plus_seconds
 from metricwatch.operators import alerts, points, rolling, rollup, seasonal

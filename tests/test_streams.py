@@ -86,3 +86,44 @@ def test_incremental_rollup_survives_a_restart(spark, root):
     got = incremental.incremental_bucket_rollup(spark, folder, cutoffs=cuts, root=root, runs_per_commit=300)
     want = rollup.feed_rollup(sources.feed_actions(spark, folder))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def _streamed_series(spark, folder, root):
+    feed = streams.stream_feed_metrics(spark, folder, root=root)
+    msgs = streams.stream_message_metrics(spark, folder, root=root)
+    return (rollup.to_long(feed, ("feed_users", "views", "likes", "ctr"))
+            .unionByName(rollup.to_long(msgs, ("msg_users", "messages"))))
+
+
+def test_stream_alerts_equal_checks_at_each_bucket_end(spark, root):
+    from metricwatch.operators import rolling, seasonal
+    folder = dataset("sf0.001")
+    settings = sources.load_settings(spark, folder)
+    series = _streamed_series(spark, folder, root)
+    s_alerts = {(r["metric"], r["bucket"]): r for r in streams.stream_seasonal_alerts(spark, folder, root=root).collect()}
+    r_alerts = {(r["metric"], r["bucket"]): r for r in streams.stream_rolling_alerts(spark, folder, root=root).collect()}
+    for b in (D(2025, 3, 12, 9, 0), D(2025, 3, 14, 9, 15), D(2025, 3, 15, 13, 30), D(2025, 3, 16, 17, 30)):
+        e = b + dt.timedelta(minutes=15)
+        window = series.where((F.col("bucket") >= e - dt.timedelta(days=10)) & (F.col("bucket") < e))
+        for v in seasonal.seasonal_verdicts(window, e, settings).where(F.col("bucket") == b).collect():
+            assert ((v["metric"], b) in s_alerts) == bool(v["is_anomaly"])
+            if v["is_anomaly"]:
+                assert s_alerts[(v["metric"], b)]["lower"] == v["lower"]
+        recent = series.where((F.col("bucket") >= e - dt.timedelta(seconds=85000)) & (F.col("bucket") <= b))
+        for v in rolling.rolling_verdicts(recent, settings).where(F.col("bucket") == b).collect():
+            assert ((v["metric"], b) in r_alerts) == bool(v["is_anomaly"])
+            if v["is_anomaly"]:
+                assert r_alerts[(v["metric"], b)]["deviation_pct"] == v["deviation_pct"]
+
+
+def test_approximate_users_stay_close(spark, root):
+    from metricwatch.plans import product
+    folder = dataset("sf0.001")
+    exact = rollup.feed_rollup(sources.feed_actions(spark, folder)).select("bucket", F.col("feed_users").alias("x"))
+    streamed = streams.stream_feed_metrics(spark, folder, root=root).select("bucket", F.col("feed_users").alias("x"))
+    for approx, col, exact in ((product.approx_active_users(spark, folder), "feed_users_approx", exact),
+                               (streams.stream_feed_metrics_approx(spark, folder, root=root), "feed_users",
+                                streamed)):
+        err = approx.join(exact, "bucket").select((F.abs(F.col(col) - F.col("x")) / F.col("x")).alias("e"))
+        worst, share = err.agg(F.max("e"), F.avg((F.col("e") <= 0.05).cast("double"))).collect()[0]
+        assert worst <= 0.15 and share >= 0.95
