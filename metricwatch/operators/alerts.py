@@ -82,6 +82,22 @@ def volume_by_destination(log: DataFrame) -> DataFrame:
                  F.count_distinct("slice").alias("slices")))
 
 
+def delivery_lag(log: DataFrame, bucket_seconds: int = 900) -> DataFrame:
+    """Per destination and day of the first send: alerts, mean and worst delay after the bucket closed.
+
+    Only the first send of each (detector, slice, metric, bucket) counts; the
+    delay is whole seconds from the bucket's end to that send.  Mean and max are
+    plain aggregates, so a busy destination-day never gathers its alerts in one task.
+    """
+    first = first_sends(log)
+    lag = F.timestamp_diff("SECOND", F.timestamp_add("SECOND", F.lit(bucket_seconds), F.col("bucket")),
+                           F.col("sent_at"))
+    return (first.withColumn("day", F.to_date("sent_at")).withColumn("_lag", lag)
+            .groupBy("destination", "day")
+            .agg(F.count(F.lit(1)).alias("alerts"), F.avg("_lag").alias("mean_lag_s"),
+                 F.max("_lag").alias("max_lag_s")))
+
+
 def escaped_fields(log: DataFrame) -> DataFrame:
     """Alert fields as Markdown-safe text: slice, bucket, value and deviation."""
     return log.select(

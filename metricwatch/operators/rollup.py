@@ -166,6 +166,11 @@ def gap_filled_product_series(feed: DataFrame, messages: DataFrame, lo: dt.datet
     return to_long(fw, FEED_METRICS).unionByName(to_long(mw, MESSAGE_METRICS))
 
 
+def time_ordered(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Rows ordered by series and bucket, for outputs read in time order (charts)."""
+    return df.orderBy(*keys, "metric", "bucket")
+
+
 def latest_per_series(scored: DataFrame, keys: Sequence[str] = (), order_col: str = "bucket") -> DataFrame:
     """Top-1 row by ``order_col`` per (keys, metric); Spark plans it as a window group limit."""
     from pyspark.sql import Window

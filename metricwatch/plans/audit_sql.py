@@ -14,6 +14,15 @@ SELECT destination, CAST(sent_at AS DATE) AS day, count(*) AS alerts,
        count(DISTINCT (detector, slice, metric, bucket)) AS distinct_alerts, count(DISTINCT slice) AS slices
   FROM alert_log GROUP BY ALL"""
 
+ALERT_DELIVERY_LAG_SQL = """
+WITH first AS (
+  SELECT * FROM alert_log
+  QUALIFY row_number() OVER (PARTITION BY detector, slice, metric, bucket ORDER BY sent_at, alert_id) = 1)
+SELECT destination, CAST(sent_at AS DATE) AS day, count(*) AS alerts,
+       avg(date_diff('second', bucket + INTERVAL 15 MINUTE, sent_at)) AS mean_lag_s,
+       max(date_diff('second', bucket + INTERVAL 15 MINUTE, sent_at)) AS max_lag_s
+  FROM first GROUP BY ALL"""
+
 _PAIRS = """
 SELECT m.metric, d.detector FROM
   (VALUES ('feed_users'), ('views'), ('likes'), ('ctr'), ('msg_users'), ('messages')) m(metric),

@@ -161,6 +161,11 @@ def alert_volume_by_destination(spark: SparkSession, data_dir: str) -> DataFrame
     return alerts.volume_by_destination(tables.alert_log(spark, data_dir))
 
 
+def alert_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a bucket closed its first alert went out, per destination and day."""
+    return alerts.delivery_lag(tables.alert_log(spark, data_dir))
+
+
 def escaped_alert_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert fields rendered as Markdown-safe text."""
     return alerts.escaped_fields(tables.alert_log(spark, data_dir))

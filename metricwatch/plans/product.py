@@ -252,9 +252,9 @@ def seasonal_chart_series(spark: SparkSession, data_dir: str, as_of: dt.datetime
             .withColumn("value", F.when(forecast, F.lit(None).cast("double")).otherwise(F.col("value")))
             .withColumn("slot", time_slot("bucket")))
     title = by_metric({m: s.label for m, s in settings.seasonal.items()})
-    return (rows.join(band.select("metric", "slot", "lower", "upper"), ["metric", "slot"])
-            .withColumn("title", title)
-            .select("metric", "bucket", "value", "lower", "upper", "is_forecast", "title"))
+    return rollup.time_ordered(rows.join(band.select("metric", "slot", "lower", "upper"), ["metric", "slot"])
+                               .withColumn("title", title)
+                               .select("metric", "bucket", "value", "lower", "upper", "is_forecast", "title"))
 
 
 def rolling_chart_series(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -273,6 +273,7 @@ def rolling_chart_series(spark: SparkSession, data_dir: str, as_of: dt.datetime
     prev = yday.select("metric", plus_seconds("bucket", DAY_SECONDS).alias("bucket"),
                        F.col("value").alias("value_prev"))
     title = by_metric({m: s.label for m, s in settings.rolling.items()})
-    return (bands.join(prev, ["metric", "bucket"], "left")
-            .withColumn("is_forecast", F.lit(False)).withColumn("title", title)
-            .select("metric", "bucket", "value", "value_prev", "lower", "upper", "is_forecast", "title"))
+    return rollup.time_ordered(bands.join(prev, ["metric", "bucket"], "left")
+                               .withColumn("is_forecast", F.lit(False)).withColumn("title", title)
+                               .select("metric", "bucket", "value", "value_prev", "lower", "upper", "is_forecast",
+                                       "title"))

@@ -41,10 +41,15 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+# Version of the folder layout below; a new layout gets new folders instead of
+# reading state (checkpoints, batches) written by another one.
+LAYOUT = "layout-2"
+
+
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """A folder for the tables derived from the dataset at ``data_dir``."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_root(spark), "metricwatch", tag)
+    return os.path.join(shared_root(spark), "metricwatch", LAYOUT, tag)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -31,6 +31,7 @@ PURE = {
     "alert_resend_audit": (checks.alert_resend_audit, audit_sql.ALERT_RESEND_AUDIT_SQL),
     "alert_volume_by_destination": (checks.alert_volume_by_destination, audit_sql.ALERT_VOLUME_BY_DESTINATION_SQL),
     "escaped_alert_fields": (checks.escaped_alert_fields, audit_sql.ESCAPED_ALERT_FIELDS_SQL),
+    "alert_delivery_lag": (checks.alert_delivery_lag, audit_sql.ALERT_DELIVERY_LAG_SQL),
     "settings_validation": (checks.settings_validation, audit_sql.SETTINGS_VALIDATION_SQL),
     "duplicate_event_audit": (quality.duplicate_event_audit, audit_sql.DUPLICATE_EVENT_AUDIT_SQL),
     "late_event_profile": (quality.late_event_profile, audit_sql.LATE_EVENT_PROFILE_SQL),
