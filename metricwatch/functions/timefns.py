@@ -24,9 +24,27 @@ def parse_ts(value: dt.datetime | str) -> dt.datetime:
     return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value)
 
 
+def epoch_micros(c) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a ``timestamp_ntz`` wall clock.
+
+    Built from whole days and the time of day, so no session time zone enters
+    (zone-aware differences shift by an hour around daylight-saving gaps).
+    """
+    c = col_of(c)
+    days = F.date_diff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    clock = (F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * 1_000_000
+    seconds = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return days * 86_400_000_000 + clock + seconds
+
+
+def micros_between(start, end) -> Column:
+    """``end - start`` in microseconds, time-zone free."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
 def epoch_seconds(c) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``."""
-    return F.timestamp_diff("SECOND", ntz(EPOCH), col_of(c))
+    """Whole seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz`` (rounded down)."""
+    return F.floor(epoch_micros(c) / F.lit(1_000_000)).cast("long")
 
 
 def plus_seconds(c, seconds) -> Column:
@@ -42,8 +60,7 @@ def bucket_start(c, seconds: int = 900) -> Column:
     code, and any number of bucket widths can appear in one plan.
     """
     c = col_of(c)
-    micros = F.timestamp_diff("MICROSECOND", ntz(EPOCH), c)
-    return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(int(seconds) * 1_000_000)), c)
+    return F.timestamp_add("MICROSECOND", -F.pmod(epoch_micros(c), F.lit(int(seconds) * 1_000_000)), c)
 
 
 def floor_to(value: dt.datetime, seconds: int) -> dt.datetime:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.config import MonitorSettings, by_metric
 from metricwatch.functions.text import alert_message, escape_markdown, shortest_decimal, ts_text
-from metricwatch.functions.timefns import ntz
+from metricwatch.functions.timefns import micros_between, ntz
 
 ALERT_KEY = ("detector", "slice", "metric", "bucket")
 
@@ -90,8 +90,8 @@ def delivery_lag(log: DataFrame, bucket_seconds: int = 900) -> DataFrame:
     plain aggregates, so a busy destination-day never gathers its alerts in one task.
     """
     first = first_sends(log)
-    lag = F.timestamp_diff("SECOND", F.timestamp_add("SECOND", F.lit(bucket_seconds), F.col("bucket")),
-                           F.col("sent_at"))
+    lag_us = micros_between(F.timestamp_add("SECOND", F.lit(bucket_seconds), F.col("bucket")), F.col("sent_at"))
+    lag = F.floor(lag_us / F.lit(1_000_000)).cast("long")
     return (first.withColumn("day", F.to_date("sent_at")).withColumn("_lag", lag)
             .groupBy("destination", "day")
             .agg(F.count(F.lit(1)).alias("alerts"), F.avg("_lag").alias("mean_lag_s"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.config import DETECTORS, METRICS
-from metricwatch.functions.timefns import bucket_start, plus_seconds
+from metricwatch.functions.timefns import bucket_start, micros_between, plus_seconds
 
 WEEK_SECONDS = 7 * 86_400
 
@@ -64,7 +64,7 @@ def lateness_profile(events: DataFrame, source: str, allowance_seconds: int = 36
     ev = events.where(F.col("time").isNotNull())
     bucket_end = plus_seconds(bucket_start("time", bucket_seconds), bucket_seconds)
     late = F.col("ingested_at") >= plus_seconds(bucket_end, allowance_seconds)
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("time"), F.col("ingested_at"))
+    lag_us = micros_between("time", "ingested_at")
     return (ev.groupBy(bucket_start("time", 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),
                  F.max(lag_us).alias("_lag"))

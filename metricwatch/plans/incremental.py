@@ -51,10 +51,6 @@ def _committed_runs(spark: SparkSession, progress: str) -> int:
     return int(row["m"] or 0)
 
 
-def _bucket_id(c) -> F.Column:
-    return F.floor(F.timestamp_diff("SECOND", ntz(EPOCH), c) / BUCKET_SECONDS).cast("long")
-
-
 def _commit(spark: SparkSession, feed: DataFrame, root: str, lo: dt.datetime | None, hi: dt.datetime,
             runs_done: int) -> None:
     partial_path = os.path.join(root, "partials")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from metricwatch.config import (BUCKET_SECONDS, FEED_METRICS, MESSAGE_METRICS, ROLLING_SPAN_SECONDS,
                                 MonitorSettings, by_metric)
 from metricwatch.functions.stats import array_mean, array_pop_sd, iqr_lower, iqr_upper, outside_band, r2
-from metricwatch.functions.timefns import bucket_start, ntz
+from metricwatch.functions.timefns import bucket_start, micros_between, ntz
 from metricwatch.operators import rolling, rollup, seasonal
 from metricwatch.sources import store, tables
 
@@ -85,7 +85,7 @@ def _rolling_rows(spark: SparkSession, data_dir: str, first: dt.datetime, end: d
     span = ROLLING_SPAN_SECONDS
     lo = first - dt.timedelta(seconds=span)
     tail_from = (BUCKET_SECONDS - span) % BUCKET_SECONDS          # where a check's scan starts inside B0
-    tail = F.timestamp_diff("SECOND", bucket_start("time", BUCKET_SECONDS), F.col("time")) >= tail_from
+    tail = micros_between(bucket_start("time", BUCKET_SECONDS), F.col("time")) >= tail_from * 1_000_000
     variants = {"": None, "_tail": tail}
     # Full and partial buckets come from the same aggregation: materialise it once.
     f = store.cut_lineage(rollup.feed_rollup(rollup.in_time_range(feed, lo, end), variants=variants))
