@@ -22,3 +22,18 @@ def test_no_python_and_partitioned_windows(spark, job):
     plan = _plan(job(spark, dataset("sf0.001")))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from oracle import diff
+    from metricwatch.plans import audit_sql, checks, product_sql, quality
+    folder = dataset("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert diff(quality.late_event_profile(spark, folder), folder, audit_sql.LATE_EVENT_PROFILE_SQL) == []
+        assert diff(checks.alert_delivery_lag(spark, folder), folder, audit_sql.ALERT_DELIVERY_LAG_SQL) == []
+        assert diff(product.feed_metrics_by_country(spark, folder), folder,
+                    product_sql.FEED_METRICS_BY_COUNTRY_SQL) == []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
