@@ -11,8 +11,9 @@ the last committed run, and a run that died half way is redone from scratch,
 rewriting the same partitions (nothing is counted twice).
 
 When several runs are pending and their rows have all arrived (catching up
-after a stop, or a first load), up to ``runs_per_commit`` consecutive runs are
-processed as one commit: the same rows, the same touched buckets, fewer jobs.
+after a stop, or a first load), up to ``runs_per_commit`` consecutive runs (a
+week of quarter hours by default) are processed as one commit: the same rows,
+the same touched buckets, fewer jobs.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def _commit(spark: SparkSession, feed: DataFrame, root: str, lo: dt.datetime | N
 
 
 def incremental_bucket_rollup(spark: SparkSession, data_dir: str, cutoffs: Sequence[dt.datetime] | None = None,
-                              root: str | None = None, runs_per_commit: int = 96) -> DataFrame:
+                              root: str | None = None, runs_per_commit: int = 672) -> DataFrame:
     """Run the pending runs of the schedule and return the maintained feed bucket table."""
     base = os.path.join(root or store.dataset_root(spark, data_dir), "incremental_feed")
     progress = os.path.join(base, "progress")

@@ -38,8 +38,11 @@ def _kept_before(spark: SparkSession, out: str, batch_id: int, schema, earliest)
     return spark.read.schema(schema).parquet(*dirs).where(F.col("ingested_at") >= earliest)
 
 
-def kept_copies(rows: DataFrame, previous: DataFrame | None, window_seconds: int) -> DataFrame:
-    """The rows of ``rows`` that are kept, given earlier kept copies ``previous`` (same columns)."""
+def kept_copies(rows: DataFrame, previous: DataFrame | None, window_seconds: int):
+    """The rows of ``rows`` that are kept, given earlier kept copies ``previous`` (same columns).
+
+    Returns the kept rows and the persisted intermediates to release once they are written.
+    """
     columns = rows.columns
     body = [c for c in columns if c != "ingested_at"]
     arrivals = rows.groupBy(*columns).agg(F.lit(1).alias("_one")).drop("_one")
@@ -48,20 +51,22 @@ def kept_copies(rows: DataFrame, previous: DataFrame | None, window_seconds: int
         arrivals = join_keys(arrivals, last, body, "left", null_safe=body)
     else:
         arrivals = arrivals.withColumn("_last", F.lit(None).cast("timestamp_ntz"))
+    # The loop's inputs live only for this micro-batch (which Spark can replay):
+    # they are persisted while it runs and released by the caller afterwards.
     pending = arrivals.where(F.col("_last").isNull()
                              | (F.col("ingested_at") > plus_seconds("_last", window_seconds))).drop("_last")
-    pending = store.cut_lineage(pending)
+    held = [pending.persist()]
     kept = None
     while not pending.isEmpty():
-        first = pending.groupBy(*body).agg(F.min("ingested_at").alias("_first"))
+        first = pending.groupBy(*body).agg(F.min("ingested_at").alias("_first")).persist()
+        held.append(first)
         link = first.select(*body, F.col("_first").alias("ingested_at"))
         kept = link if kept is None else kept.unionByName(link)
         nxt = join_keys(pending, first, body, "inner", null_safe=body)
-        pending = store.cut_lineage(
-            nxt.where(F.col("ingested_at") > plus_seconds("_first", window_seconds)).drop("_first"))
-    if kept is None:
-        return rows.limit(0)
-    return kept.select(*columns)
+        pending = nxt.where(F.col("ingested_at") > plus_seconds("_first", window_seconds)).drop("_first").persist()
+        held.append(pending)
+    out = rows.limit(0) if kept is None else kept.select(*columns)
+    return out, held
 
 
 def dedup_batch_writer(out: str, schema, window_seconds: int = 86_400):
@@ -76,7 +81,9 @@ def dedup_batch_writer(out: str, schema, window_seconds: int = 86_400):
             previous = _kept_before(spark, out, batch_id, schema,
                                     F.lit(earliest).cast("timestamp_ntz") - F.expr(
                                         f"INTERVAL {window_seconds} SECONDS"))
-        kept = kept_copies(rows, previous, window_seconds)
+        kept, held = kept_copies(rows, previous, window_seconds)
         kept.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        for df in held:
+            df.unpersist()
 
     return process
