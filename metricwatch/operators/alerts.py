@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.config import MonitorSettings, by_metric
@@ -24,7 +24,7 @@ def alert_id(detector="detector", slice_="slice", metric="metric", bucket="bucke
 
 
 def to_alert_records(verdicts: DataFrame, detector: str, settings: MonitorSettings,
-                     slice_col: str | None = None, sent_at: dt.datetime | None = None) -> DataFrame:
+                     slice_col: str | None = None, sent_at: dt.datetime | Column | None = None) -> DataFrame:
     """One alert-log row per anomalous verdict, with destination, label and message text.
 
     ``verdicts`` holds ``metric, bucket, value, lower, upper, deviation_pct`` (and
@@ -41,7 +41,8 @@ def to_alert_records(verdicts: DataFrame, detector: str, settings: MonitorSettin
             .withColumn("destination", dest)
             .withColumn("label", label)
             .withColumn("alert_id", alert_id())
-            .withColumn("sent_at", ntz(sent_at) if sent_at else F.lit(None).cast("timestamp_ntz"))
+            .withColumn("sent_at", sent_at if isinstance(sent_at, Column)
+                        else ntz(sent_at) if sent_at else F.lit(None).cast("timestamp_ntz"))
             .withColumn("message", alert_message(F.lit(detector), label, F.col("bucket"), F.col("value"),
                                                  F.col("deviation_pct"), chart, board)))
     return rows.select(*ALERT_LOG_COLUMNS, "label")

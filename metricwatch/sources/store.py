@@ -43,7 +43,7 @@ def shared_root(spark: SparkSession) -> str:
 
 # Version of the folder layout below; a new layout gets new folders instead of
 # reading state (checkpoints, batches) written by another one.
-LAYOUT = "layout-2"
+LAYOUT = "layout-3"
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:

@@ -62,7 +62,9 @@ def alert_batch_writer(detector: str, settings: MonitorSettings, history: Callab
         new = batch.select("metric", "bucket", "value")
         verdicts = judge(new, history(), settings)
         anomalies = verdicts.where(F.col("is_anomaly"))
-        candidates = alerts.to_alert_records(anomalies, detector, settings)
+        # A check judging bucket b runs when it closes: that is when its alert goes out.
+        sent_at = F.timestamp_add("SECOND", F.lit(BUCKET_SECONDS), F.col("bucket"))
+        candidates = alerts.to_alert_records(anomalies, detector, settings, sent_at=sent_at)
         append(candidates, f"stream-{detector}-{batch_id}")
         path = os.path.join(out_root, f"batch={batch_id}")
         anomalies.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(path)
