@@ -24,6 +24,7 @@ def settings(spark):
 def test_quarter_hour_bucketing(spark, tmp_path):
     folder = str(tmp_path / "data")
     day = D(2024, 1, 30)
+    # Made-up feed and message rows for the test.
     feed = [
         dict(time=day.replace(hour=10), user_id=1, post_id=1, action="view", ingested_at=day.replace(hour=10)),
         dict(time=day.replace(hour=10, minute=5), user_id=1, post_id=1, action="like",
@@ -158,7 +159,7 @@ def test_settings_problems_stop_a_run(spark, tmp_path, root):
         tables.copy(dataset("sf0.001"), folder, name)
     good = [r.asDict() for r in sources.monitor_settings(spark, dataset("sf0.001")).collect()]
     broken = [r for r in good if not (r["metric"] == "likes" and r["detector"] == "rolling")]
-    broken.append(dict(good[0], metric="signups"))
+    broken.append(dict(good[0], metric="signups"))  # a made-up metric name for the test
     tables.write(folder, "monitor_settings", broken)
     problems = {(r["metric"], r["detector"], r["problem"]) for r in checks.settings_validation(spark, folder).collect()}
     assert problems == {("likes", "rolling", "missing"), ("signups", "rolling", "unknown")}
