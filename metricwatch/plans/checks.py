@@ -70,9 +70,9 @@ def append_alerts(spark: SparkSession, data_dir: str, candidates: DataFrame, bat
     of the same batch computes the same rows and rewrites the same folder.
     """
     root = _root(spark, data_dir, root)
+    # The log is read without this batch's own folder, so the folder can be rewritten directly.
     log = current_alert_log(spark, data_dir, root, exclude_batch=batch_id)
     new = alerts.not_yet_logged(candidates, log).select(*alerts.ALERT_LOG_COLUMNS)
-    new = store.cut_lineage(new)
     path = store.write_batch(new, alert_log_path(root), batch_id)
     return spark.read.schema(schemas.ALERT_LOG).parquet(path)
 
