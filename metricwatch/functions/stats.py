@@ -19,10 +19,6 @@ def r2(c) -> Column:
     return F.rint(col_of(c) * 100) / 100
 
 
-def finite_or_null(c) -> Column:
-    """NaN and infinities become NULL: they would poison averages and quantiles."""
-    c = col_of(c)
-    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None).cast("double")).otherwise(c)
 
 
 def sorted_values(arr) -> Column:

@@ -20,8 +20,6 @@ def ntz(value: dt.datetime | str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def parse_ts(value: dt.datetime | str) -> dt.datetime:
-    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value)
 
 
 def epoch_micros(c) -> Column:
@@ -42,9 +40,6 @@ def micros_between(start, end) -> Column:
     return epoch_micros(end) - epoch_micros(start)
 
 
-def epoch_seconds(c) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz`` (rounded down)."""
-    return F.floor(epoch_micros(c) / F.lit(1_000_000)).cast("long")
 
 
 def plus_seconds(c, seconds) -> Column:
@@ -73,7 +68,3 @@ def time_slot(c) -> Column:
     """Time of day in seconds since midnight: the seasonal detector's join key."""
     c = col_of(c)
     return (F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)).cast("int")
-
-
-def day_of(c) -> Column:
-    return F.to_date(col_of(c))
