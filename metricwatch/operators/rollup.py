@@ -42,7 +42,8 @@ def ctr_of(likes: Column, views: Column) -> Column:
 
 
 def feed_rollup(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
-                keys: Sequence[str] = (), variants: dict[str, Column | None] | None = None) -> DataFrame:
+                keys: Sequence[str] = (), variants: dict[str, Column | None] | None = None,
+                exact: bool = True) -> DataFrame:
     """Feed metrics per ``keys`` and bucket: ``feed_users, views, likes, ctr``.
 
     Rows with a NULL ``time`` are ignored; an empty bucket gives no row.  A view
@@ -50,12 +51,20 @@ def feed_rollup(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
     non-null ``post_id``; repeated rows count each time.  ``variants`` maps a
     column suffix to a row predicate: each variant gets its own set of metric
     columns plus ``rows<suffix>`` (its row count) from the same two shuffles.
+    With ``exact=False`` users are a HyperLogLog++ estimate (about 1% error) and
+    the rollup is a single aggregation per bucket.
     """
     variants = variants or {"": None}
     keys = list(keys)
     ev = events.where(F.col("time").isNotNull()).withColumn("bucket", bucket_start("time", bucket_seconds))
     is_view = (F.col("action") == "view") & F.col("post_id").isNotNull()
     is_like = (F.col("action") == "like") & F.col("post_id").isNotNull()
+    if not exact:
+        approx = ev.groupBy(*keys, "bucket").agg(
+            F.approx_count_distinct("user_id", 0.01).alias("feed_users"),
+            F.count_if(is_view).alias("views"), F.count_if(is_like).alias("likes"))
+        return approx.withColumn("ctr", ctr_of(F.col("likes"), F.col("views"))).select(
+            *keys, "bucket", *FEED_COLUMNS)
     stage1 = []
     for sfx, pred in variants.items():
         p = F.lit(True) if pred is None else pred
@@ -78,15 +87,21 @@ def feed_rollup(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
 
 
 def message_rollup(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
-                   keys: Sequence[str] = (), variants: dict[str, Column | None] | None = None) -> DataFrame:
+                   keys: Sequence[str] = (), variants: dict[str, Column | None] | None = None,
+                   exact: bool = True) -> DataFrame:
     """Messenger metrics per ``keys`` and bucket: ``msg_users, messages``.
 
     ``msg_users`` counts distinct non-null senders, ``messages`` rows with a
-    non-null sender; a bucket whose senders are all NULL gives zeros.
+    non-null sender; a bucket whose senders are all NULL gives zeros.  With
+    ``exact=False`` senders are a HyperLogLog++ estimate from one aggregation.
     """
     variants = variants or {"": None}
     keys = list(keys)
     ev = events.where(F.col("time").isNotNull()).withColumn("bucket", bucket_start("time", bucket_seconds))
+    if not exact:
+        return ev.groupBy(*keys, "bucket").agg(
+            F.approx_count_distinct("user_id", 0.01).alias("msg_users"),
+            F.count_if(F.col("user_id").isNotNull()).alias("messages"))
     stage1 = []
     for sfx, pred in variants.items():
         p = F.lit(True) if pred is None else pred

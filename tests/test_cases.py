@@ -165,3 +165,18 @@ def test_settings_problems_stop_a_run(spark, tmp_path, root):
     assert problems == {("likes", "rolling", "missing"), ("signups", "rolling", "unknown")}
     with pytest.raises(checks.SettingsError):
         checks.seasonal_check_run(spark, folder, root=root)
+
+
+def test_approximate_rollups_stay_close_to_exact(spark):
+    from metricwatch.operators import rollup
+    feed = sources.feed_actions(spark, dataset("sf0.001"))
+    msgs = sources.message_actions(spark, dataset("sf0.001"))
+    for exact, approx, col in ((rollup.feed_rollup(feed), rollup.feed_rollup(feed, exact=False), "feed_users"),
+                               (rollup.message_rollup(msgs), rollup.message_rollup(msgs, exact=False), "msg_users")):
+        a = {r["bucket"]: r for r in approx.collect()}
+        e = {r["bucket"]: r for r in exact.collect()}
+        assert set(a) == set(e)
+        for b, row in e.items():
+            assert abs(a[b][col] - row[col]) <= max(1, 0.05 * row[col])
+            assert [a[b][c] for c in row.asDict() if c not in (col, "bucket")] == \
+                   [row[c] for c in row.asDict() if c not in (col, "bucket")]
