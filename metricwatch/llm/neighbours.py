@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from metricwatch.llm.tables import corpus_table, run_folder, stored
 
-SHARD_ROWS = 8192
+SHARD_ROWS = 16_384
 QUERY_BLOCK = 1024
 LINKS = 16       # links a new node makes; as many more come back from later nodes
 BUILD_BEAM = 48
-SEARCH_BEAM = 160
+SEARCH_BEAM = 72
 STEP = 4         # nodes of the beam that are followed at once
 LAYER_RATIO = 16
 
