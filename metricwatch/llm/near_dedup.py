@@ -26,7 +26,6 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from metricwatch.llm.components import connected_components
 from metricwatch.llm.tables import corpus_table, run_folder, stored
@@ -112,7 +111,7 @@ def chunk_keys(length: int) -> Column:
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                percent: int = 80) -> DataFrame:
+                percent: int = 80, small_key: int = SMALL_KEY) -> DataFrame:
     """Component of every row under links of at least ``percent`` shingle similarity: id, n_shingles, component.
 
     The component is the smallest id reachable.  Texts that are null, empty or blank have no
@@ -146,9 +145,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return stored(near.join(whole.toDF("a", "s_a"), "a").join(whole.toDF("b", "s_b"), "b")
                       .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"), at(name))
 
-    weighed = members.join(weight, "id")
-    centres = weighed.groupBy("key").agg(F.max(F.struct("weight", -F.col("id"))).alias("top"))
-    stars = (members.join(centres, "key").select(F.col("id").alias("a"), (-F.col("top.col2")).alias("b"))
+    weighed = members.join(weight, "id").groupBy("key").agg(F.max(F.struct("weight", -F.col("id"))).alias("top"))
+    centres = stored(weighed.select("key", (-F.col("top.col2")).alias("centre")), at("centres"))
+    stars = (members.join(centres, "key").select(F.col("id").alias("a"), F.col("centre").alias("b"))
              .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = confirmed(stars, "star-links")
     found = connected_components(links, at("first"))
@@ -158,11 +157,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     open_keys = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low != high").select("key"))
     left = stored(grouped.join(open_keys, "key"), at("open"))
-    small = left.where(F.col("size") <= SMALL_KEY).select("key", "id", "component")
+    small = left.where(F.col("size") <= small_key).select("key", "id", "component")
     pairs = (small.toDF("key", "a", "c_a").join(small.toDF("key", "b", "c_b"), "key")
              .where("a < b and c_a != c_b").select("a", "b"))
-    large = left.where(F.col("size") > SMALL_KEY).select("id", "component").distinct()
-    pairs = pairs.union(rare_shingle_pairs(large.join(full.select("id", "n", "shingles"), "id"), percent)).distinct()
+    # The centres of many keys are copies of each other: one of their component stands for all of them.
+    centres = (centres.join(found.toDF("centre", "group"), "centre", "left")
+               .select("key", F.coalesce("group", "centre").alias("centre")))
+    large = (left.where(F.col("size") > small_key).join(centres, "key")
+             .select("centre", "id", "component").distinct().join(full.select("id", "n", "shingles"), "id")
+             .join(full.select(F.col("id").alias("centre"), F.col("shingles").alias("central")), "centre"))
+    first = stored(rare_shingles(large, percent), at("rare"))
+    pairs = pairs.union(pairs_of_rare_shingles(first, percent)).distinct()
     found = connected_components(links.union(confirmed(pairs, "other-links")), at("second"))
 
     classes = (sets.join(found, "id", "left")
@@ -176,24 +181,30 @@ def distance(a: Column, b: Column) -> Column:
     return sum(((a[i] != b[i]).cast("int") for i in range(1, SIGNATURE)), (a[0] != b[0]).cast("int"))
 
 
-def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that can reach ``percent`` similarity: (a, b).
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which documents of one centre can be paired: centre, id, component, n, place, shingle.
 
-    With shingles in order from rare to frequent, two such sets share one among their
-    first ``n - ceil(percent * n) + 1``, and enough shingles must follow it in both.
+    Shingles that the centre lacks come first, as few others have them, then the rest.  In
+    any such order, two sets that reach ``percent`` similarity share one among their first
+    ``n - ceil(percent * n) + 1``.
     """
-    spread = sets.select("id", "component", "n", F.explode("shingles").alias("shingle"))
-    counts = spread.groupBy("shingle").agg(F.count("*").alias("rows"))
-    ranked = (spread.join(counts, "shingle")
-              .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("rows", "shingle")))
-              .where((F.col("rows") > 1) & (F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)))
-    mixed = (ranked.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("shingle"))
-    first = ranked.join(mixed, "shingle").select("shingle", "id", "component", "n", "place")
-    a, b = first.toDF("shingle", "a", "c_a", "n_a", "p_a"), first.toDF("shingle", "b", "c_b", "n_b", "p_b")
-    most_common = F.least(F.col("n_a") - F.col("p_a"), F.col("n_b") - F.col("p_b")) + 1
-    return (a.join(b, "shingle").where("a < b and c_a != c_b")
-            .where((100 + percent) * most_common >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
+    order = F.concat(F.array_sort(F.array_except("shingles", "central")),
+                     F.array_sort(F.array_intersect("shingles", "central")))
+    length = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
+    return sets.select("centre", "id", "component", "n", F.posexplode(F.slice(order, 1, length)).alias("place", "shingle"))
+
+
+def pairs_of_rare_shingles(first: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share a rare shingle with enough shingles behind it in both."""
+    mixed = (first.groupBy("centre", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("centre", "shingle"))
+    entries = first.join(mixed, ["centre", "shingle"]).select("centre", "shingle", "id", "component", "n", "place")
+    a, b = (entries.toDF("centre", "shingle", *[f"{c}_{side}" for c in ("id", "component", "n", "place")])
+            for side in ("a", "b"))
+    most_common = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    return (a.join(b, ["centre", "shingle"]).where("id_a < id_b and component_a != component_b")
+            .where((100 + percent) * most_common >= percent * (F.col("n_a") + F.col("n_b")))
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
