@@ -26,10 +26,6 @@ METRICS = FEED_METRICS + MESSAGE_METRICS
 
 DETECTORS = ("rolling", "seasonal")
 
-# The settings table is configuration: one row per (metric, detector).  It never
-# grows with the data, so it is read to the driver to build literal plans.
-MAX_SETTINGS_ROWS = 1_000
-
 
 def _int(v):
     return None if v is None else int(v)
@@ -77,14 +73,12 @@ class MonitorSettings:
         ``None``: a rolling band without a window is empty (NULL), a seasonal
         profile without its parameters has no bounds and scores nothing.
         """
-        rows = settings.distinct().limit(MAX_SETTINGS_ROWS + 1).collect()
-        if len(rows) > MAX_SETTINGS_ROWS:
-            raise ValueError("monitor settings table is larger than a configuration table can be")
+        # One row for each known metric and detector, so the driver gets a dozen rows.
+        known = F.col("metric").isin(*METRICS) & F.col("detector").isin(*DETECTORS)
+        rows = settings.where(known).distinct().collect()
         rolling: dict[str, RollingSpec] = {}
         seasonal: dict[str, SeasonalSpec] = {}
         for r in rows:
-            if r["metric"] not in METRICS:
-                continue
             if r["detector"] == "rolling":
                 rolling[r["metric"]] = RollingSpec(
                     r["metric"], r["label"], _int(r["window_rows"]), _float(r["k"]),

@@ -70,11 +70,14 @@ def array_mean(arr) -> Column:
     """Mean of the non-null elements; NULL when empty.
 
     The sum is exact (DECIMAL) and rounded to a double once before the division,
-    so the mean does not depend on the order of the values.
+    so the mean does not depend on the order of the values.  Values too large for
+    that are summed as doubles.
     """
     vals = F.filter(col_of(arr), lambda x: x.isNotNull())
-    total = F.aggregate(vals, F.lit(0).cast(EXACT_SUM), lambda acc, x: (acc + x.cast(EXACT_SUM)).cast(EXACT_SUM))
-    return F.when(F.size(vals) > 0, total.cast("double") / F.size(vals))
+    exact = F.aggregate(vals, F.lit(0).cast(EXACT_SUM),
+                        lambda acc, x: F.try_add(acc, x.try_cast(EXACT_SUM)).try_cast(EXACT_SUM))
+    total = F.coalesce(exact.cast("double"), F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x))
+    return F.when(F.size(vals) > 0, total / F.size(vals))
 
 
 def array_pop_sd(arr) -> Column:

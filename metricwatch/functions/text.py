@@ -25,7 +25,18 @@ def shortest_decimal(c, max_places: int = 20) -> Column:
     for places in range(1, max_places + 1):
         text = F.format_string(f"%.{places}f", v)
         tries.append(F.when(text.try_cast("double") == v, text))
-    return F.coalesce(*tries, v.cast("string"))
+    return F.coalesce(*tries, _without_exponent(v.cast("string")))
+
+
+def _without_exponent(text: Column) -> Column:
+    """A number's text such as 1.25E-7 written out as 0.000000125; other texts stay."""
+    parts = [F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5)]
+    sign, lead, digits, power = parts[0], parts[1], F.regexp_replace(parts[2], "0+$", ""), parts[3].try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), lead, digits)
+    rest = F.substring(digits, power + 1, F.length(digits))
+    large = F.concat(sign, lead, F.rpad(F.substring(digits, F.lit(1), power), power, F.lit("0")), F.lit("."),
+                     F.when(rest == "", "0").otherwise(rest))
+    return F.when(power < 0, small).when(power >= 0, large).otherwise(text)
 
 
 def ts_text(c) -> Column:

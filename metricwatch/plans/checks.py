@@ -6,13 +6,13 @@ A check run fixes one ``as_of`` and then, as one batch of Spark jobs:
 2. computes the latest verdict of each of the six metrics;
 3. writes the verdicts to a verdict table (one folder per detector and as_of);
 4. appends one alert per anomalous verdict to the alert log unless the log
-   already holds its (detector, slice, metric, bucket) — the append is one
-   batch folder named after the run, so a rerun rewrites the same rows;
+   already holds its (detector, slice, metric, bucket); rows in the log never
+   change, so a rerun adds nothing, or only what late events have brought up;
 5. writes chart series for the alerting metrics.
 
-A failure in one metric cannot stop the others: no expression can raise
-(divisions are ``try_divide``, non-finite values become NULL), and a metric
-whose value or band is NULL simply gets a NULL verdict and no alert.
+Odd values in one metric do not stop the others: divisions are ``try_divide``,
+sums of very large values fall back to doubles, non-finite values become NULL, and
+a metric whose value or band is NULL gets a NULL verdict and no alert.
 """
 
 from __future__ import annotations
@@ -36,10 +36,11 @@ class SettingsError(ValueError):
 def require_valid_settings(spark: SparkSession, data_dir: str) -> MonitorSettings:
     """Stop when ``settings_problems`` finds anything; otherwise return the parsed settings."""
     raw = tables.monitor_settings(spark, data_dir)
-    problems = quality.settings_problems(raw).limit(20).collect()
+    found = quality.settings_problems(raw)
+    problems = found.limit(20).collect()
     if problems:
         listed = ", ".join(f"{r['metric']}/{r['detector']}: {r['problem']}" for r in problems)
-        raise SettingsError(f"detector settings are not usable: {listed}")
+        raise SettingsError(f"detector settings are not usable, {found.count()} problems: {listed}")
     return MonitorSettings.from_table(raw)
 
 
@@ -55,26 +56,24 @@ def alert_log_path(root: str) -> str:
     return os.path.join(root, "alert_log_appends")
 
 
-def current_alert_log(spark: SparkSession, data_dir: str, root: str, exclude_batch: str | None = None) -> DataFrame:
+def current_alert_log(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """The alert log as it stands: the input table plus every committed appended batch."""
     base = tables.alert_log(spark, data_dir)
-    appended = store.read_batches(spark, alert_log_path(root), schemas.ALERT_LOG, exclude=exclude_batch)
+    appended = store.read_batches(spark, alert_log_path(root), schemas.ALERT_LOG)
     return base if appended is None else base.unionByName(appended)
 
 
 def append_alerts(spark: SparkSession, data_dir: str, candidates: DataFrame, batch_id: str,
                   root: str | None = None) -> DataFrame:
-    """Append the candidates the log does not hold yet, as batch ``batch_id``; return them.
+    """Append the candidates the log does not hold yet to batch ``batch_id``; return the whole batch.
 
-    The candidates are compared with the log *without* this batch, so a rerun
-    of the same batch computes the same rows and rewrites the same folder.
+    The log includes what earlier runs of the same batch added, so a rerun leaves those rows as they are.
     """
     root = _root(spark, data_dir, root)
-    # The log is read without this batch's own folder, so the folder can be rewritten directly.
-    log = current_alert_log(spark, data_dir, root, exclude_batch=batch_id)
+    log = current_alert_log(spark, data_dir, root)
     new = alerts.not_yet_logged(candidates, log).select(*alerts.ALERT_LOG_COLUMNS)
-    path = store.write_batch(new, alert_log_path(root), batch_id)
-    return spark.read.schema(schemas.ALERT_LOG).parquet(path)
+    store.append_part(new, alert_log_path(root), batch_id)
+    return store.read_batches(spark, alert_log_path(root), schemas.ALERT_LOG, batch_id)
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
@@ -119,9 +118,8 @@ def alert_log_merge(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEF
                     root: str | None = None) -> DataFrame:
     """Append the seasonal run's anomalous verdicts to the alert log; return the rows it adds.
 
-    Keys already in the log (or added by another batch) are skipped; a rerun of
-    the same as_of rewrites its own batch with the same rows, so the log never
-    gains a second alert.
+    Keys already in the log are skipped, so it never gains a second alert; a rerun
+    of the same as_of returns the rows it added before.
     """
     settings = require_valid_settings(spark, data_dir)
     verdicts = product.latest_seasonal(spark, data_dir, as_of, settings)

@@ -6,9 +6,9 @@ aggregates them per (bucket, user) and appends these partials to a state table
 then recomputed — from all their partials, so distinct users stay exact across
 merges — and written as that run's folder of the bucket table; a reader takes,
 for each bucket, its row from the newest commit that touched it.
-A run commits by writing its progress record last; a restart resumes after
-the last committed run, and a run that died half way is redone from scratch,
-rewriting the same partitions (nothing is counted twice).
+A run commits by writing its progress record, with its cutoff, last.  Every start
+resumes from the newest committed cutoff.  What a run wrote before it died carries
+an id that no progress record has, so nobody reads it and nothing is counted twice.
 
 When several runs are pending and their rows have all arrived (catching up
 after a stop, or a first load), up to ``runs_per_commit`` consecutive runs (a
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,16 +45,19 @@ def default_cutoffs(spark: SparkSession, data_dir: str) -> list[dt.datetime]:
     return cuts
 
 
-def _committed_runs(spark: SparkSession, progress: str) -> int:
-    """Number of runs committed so far (0 when none)."""
-    if not store.exists(spark, progress):
-        return 0
-    row = spark.read.parquet(progress).agg(F.max("runs").alias("m")).collect()[0]
-    return int(row["m"] or 0)
+PARTIALS = "bucket timestamp_ntz, user_id bigint, views bigint, likes bigint, day date, run string"
+PROGRESS = "run string, sequence bigint, cutoff timestamp_ntz"
+
+
+def _progress(spark: SparkSession, base: str) -> DataFrame:
+    """The committed runs."""
+    path = os.path.join(base, "progress")
+    store.make_folder(spark, path)
+    return spark.read.schema(PROGRESS).parquet(path)
 
 
 def _commit(spark: SparkSession, feed: DataFrame, root: str, lo: dt.datetime | None, hi: dt.datetime,
-            runs_done: int) -> None:
+            run: str) -> None:
     partial_path = os.path.join(root, "partials")
     table_path = os.path.join(root, "buckets")
     arrived = feed.where(F.col("time").isNotNull() & (F.col("ingested_at") < ntz(hi)))
@@ -63,50 +67,49 @@ def _commit(spark: SparkSession, feed: DataFrame, root: str, lo: dt.datetime | N
     is_like = (F.col("action") == "like") & F.col("post_id").isNotNull()
     parts = (arrived.withColumn("bucket", bucket_start("time", BUCKET_SECONDS))
              .groupBy("bucket", "user_id").agg(F.count_if(is_view).alias("views"), F.count_if(is_like).alias("likes"))
-             .withColumn("day", F.to_date("bucket")).withColumn("run", F.lit(runs_done)))
+             .withColumn("day", F.to_date("bucket")).withColumn("run", F.lit(run)))
     store.write_partitioned(parts, partial_path, ["day", "run"])
-    mine = spark.read.parquet(partial_path).where(F.col("run") == runs_done)
+    stored = spark.read.schema(PARTIALS).parquet(partial_path)
+    mine = stored.where(F.col("run") == run)
     touched_days = [r["day"] for r in mine.select("day").distinct().collect()]
     if not touched_days:
         return
     touched = mine.select("bucket").distinct()
-    history = (spark.read.parquet(partial_path)
-               .where(F.col("day").isin(touched_days) & (F.col("run") <= runs_done))
+    earlier = stored.join(_progress(spark, root), "run", "left_semi")
+    history = (earlier.unionByName(mine).where(F.col("day").isin(touched_days))
                .join(touched, "bucket", "left_semi"))
     per_user = history.groupBy("bucket", "user_id").agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"))
     metrics = (per_user.groupBy("bucket")
                .agg(F.count("user_id").alias("feed_users"), F.sum("views").alias("views"),
                     F.sum("likes").alias("likes"))
                .withColumn("ctr", ctr_of(F.col("likes"), F.col("views"))))
-    metrics.write.mode("overwrite").parquet(os.path.join(table_path, f"commit={runs_done}"))
+    metrics.write.mode("overwrite").parquet(os.path.join(table_path, f"run={run}"))
 
 
 def incremental_bucket_rollup(spark: SparkSession, data_dir: str, cutoffs: Sequence[dt.datetime] | None = None,
                               root: str | None = None, runs_per_commit: int = 672) -> DataFrame:
     """Run the pending runs of the schedule and return the maintained feed bucket table."""
     base = os.path.join(root or store.dataset_root(spark, data_dir), "incremental_feed")
-    progress = os.path.join(base, "progress")
-    cuts = list(cutoffs or default_cutoffs(spark, data_dir))
     feed = tables.feed_actions(spark, data_dir)
-    done = _committed_runs(spark, progress)
-    while done < len(cuts):
-        upto = min(len(cuts), done + max(1, runs_per_commit))
-        lo = cuts[done - 1] if done > 0 else None
-        _commit(spark, feed, base, lo, cuts[upto - 1], upto)
-        spark.createDataFrame([(upto, cuts[upto - 1])], "runs int, cutoff timestamp_ntz").write.mode(
-            "append").parquet(progress)
-        done = upto
-    table = os.path.join(base, "buckets")
-    if not store.exists(spark, table):
-        return spark.createDataFrame([], "bucket timestamp_ntz, feed_users bigint, views bigint, likes bigint, "
-                                         "ctr double")
-    return current_buckets(spark, table)
-
-
-def current_buckets(spark: SparkSession, table: str) -> DataFrame:
+    last = _progress(spark, base).agg(F.max("cutoff").alias("cutoff"), F.max("sequence").alias("sequence")).first()
+    lo, sequence = last["cutoff"], last["sequence"] or 0
+    cuts = [c for c in cutoffs or default_cutoffs(spark, data_dir) if lo is None or c > lo]
+    for start in range(0, len(cuts), max(1, runs_per_commit)):
+        hi, run, sequence = cuts[start:start + max(1, runs_per_commit)][-1], uuid.uuid4().hex, sequence + 1
+        _commit(spark, feed, base, lo, hi, run)
+        spark.createDataFrame([(run, sequence, hi)], PROGRESS).write.mode("append").parquet(
+            os.path.join(base, "progress"))
+        lo = hi
+    return current_buckets(spark, base)
+
+
+BUCKETS = "bucket timestamp_ntz, feed_users bigint, views bigint, likes bigint, ctr double, run string"
+
+
+def current_buckets(spark: SparkSession, base: str) -> DataFrame:
     """Each bucket's row from the newest committed run that touched it."""
-    commits = [os.path.join(table, d) for d in store.list_dirs(spark, table)
-               if d.startswith("commit=") and store.committed(spark, os.path.join(table, d))]
-    rows = spark.read.option("basePath", table).parquet(*commits)
-    newest = F.max_by(F.struct(*FEED_COLUMNS), F.col("commit")).alias("_row")
+    path = os.path.join(base, "buckets")
+    store.make_folder(spark, path)
+    rows = spark.read.schema(BUCKETS).parquet(path).join(_progress(spark, base), "run")
+    newest = F.max_by(F.struct(*FEED_COLUMNS), F.col("sequence")).alias("_row")
     return rows.groupBy("bucket").agg(newest).select("bucket", *[F.col(f"_row.{c}").alias(c) for c in FEED_COLUMNS])

@@ -11,45 +11,56 @@ from metricwatch.operators import quality
 from metricwatch.sources import store, tables
 
 
-def _ingest(spark: SparkSession, data_dir: str, name: str, rules, reject_cols: list[str],
-            root: str | None) -> tuple[DataFrame, DataFrame]:
-    root = root or store.dataset_root(spark, data_dir)
-    raw = tables.read_table(spark, data_dir, name)        # declared schema, never inferred
-    tagged = raw.withColumn("_reason", quality.reject_reason(rules))
-    clean = (tagged.where(F.col("_reason").isNull()).drop("_reason")
+# Rules and quarantine columns of each log.
+_LOADS = {
+    "feed_actions": (quality.feed_rules, ["user_id", "action", "time", "ingested_at"]),
+    "message_actions": (quality.message_rules, ["user_id", "receiver_id", "time", "ingested_at"]),
+}
+
+
+def _tagged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The raw log with the first rule each row breaks, null for valid rows."""
+    return tables.read_table(spark, data_dir, name).withColumn("_reason", quality.reject_reason(_LOADS[name][0]()))
+
+
+def _load(spark: SparkSession, data_dir: str, name: str, root: str | None) -> DataFrame:
+    """Write the clean table as a new version, so that readers and a failed load keep the old one."""
+    _quarantine(spark, data_dir, name, root)
+    clean = (_tagged(spark, data_dir, name).where(F.col("_reason").isNull()).drop("_reason")
              .dropDuplicates()                            # rows equal in every column kept once
              .withColumn("event_date", F.to_date("time")))
-    rejects = tagged.where(F.col("_reason").isNotNull()).select(*reject_cols, F.col("_reason").alias("reason"))
-    clean_path = os.path.join(root, "clean", name)
-    reject_path = os.path.join(root, "quarantine", name)
-    clean.write.mode("overwrite").partitionBy("event_date").parquet(clean_path)
-    rejects.write.mode("overwrite").parquet(reject_path)
-    return (spark.read.parquet(clean_path).select(*raw.columns, "event_date"),
-            spark.read.parquet(reject_path))
+    # Large days are split over tasks and small ones share one, so a day has few files.
+    path = store.write_version(clean.hint("rebalance", "event_date"),
+                               os.path.join(root or store.dataset_root(spark, data_dir), "clean", name), ("event_date",))
+    return spark.read.schema(clean.schema).parquet(path)
+
+
+def _quarantine(spark: SparkSession, data_dir: str, name: str, root: str | None) -> DataFrame:
+    """Write the invalid rows as a new version of the quarantine table."""
+    rejects = (_tagged(spark, data_dir, name).where(F.col("_reason").isNotNull())
+               .select(*_LOADS[name][1], F.col("_reason").alias("reason")))
+    path = store.write_version(rejects, os.path.join(root or store.dataset_root(spark, data_dir), "quarantine", name))
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean feed table: valid rows, exact repeats dropped, partitioned by event date."""
-    return _ingest(spark, data_dir, "feed_actions", quality.feed_rules(),
-                   ["user_id", "action", "time", "ingested_at"], root)[0]
+    return _load(spark, data_dir, "feed_actions", root)
 
 
 def feed_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantined feed rows with the first rule each breaks."""
-    return _ingest(spark, data_dir, "feed_actions", quality.feed_rules(),
-                   ["user_id", "action", "time", "ingested_at"], root)[1]
+    return _quarantine(spark, data_dir, "feed_actions", root)
 
 
 def message_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean message table: valid rows, exact repeats dropped, partitioned by event date."""
-    return _ingest(spark, data_dir, "message_actions", quality.message_rules(),
-                   ["user_id", "receiver_id", "time", "ingested_at"], root)[0]
+    return _load(spark, data_dir, "message_actions", root)
 
 
 def message_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantined message rows with the first rule each breaks."""
-    return _ingest(spark, data_dir, "message_actions", quality.message_rules(),
-                   ["user_id", "receiver_id", "time", "ingested_at"], root)[1]
+    return _quarantine(spark, data_dir, "message_actions", root)
 
 
 def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:

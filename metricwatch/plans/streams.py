@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metricwatch.config import FEED_METRICS, MESSAGE_METRICS
 from metricwatch.operators import rollup as batch_rollup
 from metricwatch.plans import checks
-from metricwatch.sources import schemas, store
+from metricwatch.sources import schemas, store, tables
 from metricwatch.streaming import alerts as stream_alerts
 from metricwatch.streaming import dedup, points, rollup
 
@@ -26,11 +26,17 @@ def _root(spark: SparkSession, data_dir: str, name: str, root: str | None) -> st
 
 
 def source_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of the table ``name`` in ``folder`` with its declared schema."""
-    reader = spark.readStream.schema(schemas.BY_NAME[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream of the table ``name`` in ``folder`` with its declared schema.
+
+    The table is a folder of part files, or one or more files whose names start with its name.
+    """
+    reader = spark.readStream.schema(schemas.BY_NAME[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    table = tables.table_path(folder, name)
+    if store.is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def _run_to_end(writer, checkpoint: str) -> None:
@@ -73,21 +79,21 @@ def stream_feed_metrics(spark: SparkSession, data_dir: str, root: str | None = N
                         max_files: int | None = None) -> DataFrame:
     """Closed feed buckets (one-hour lateness allowance), each emitted once; exact users."""
     base = _bucket_stream(spark, data_dir, "feed_actions", rollup.FEED, False, root, max_files)
-    return rollup.bucket_table(spark, base).select("bucket", *batch_rollup.FEED_COLUMNS)
+    return rollup.bucket_table(spark, base, rollup.FEED).select("bucket", *batch_rollup.FEED_COLUMNS)
 
 
 def stream_message_metrics(spark: SparkSession, data_dir: str, root: str | None = None,
                            max_files: int | None = None) -> DataFrame:
     """Closed messenger buckets (one-hour lateness allowance), each emitted once."""
     base = _bucket_stream(spark, data_dir, "message_actions", rollup.MESSAGE, False, root, max_files)
-    return rollup.bucket_table(spark, base).select("bucket", *batch_rollup.MESSAGE_COLUMNS)
+    return rollup.bucket_table(spark, base, rollup.MESSAGE).select("bucket", *batch_rollup.MESSAGE_COLUMNS)
 
 
 def stream_feed_metrics_approx(spark: SparkSession, data_dir: str, root: str | None = None,
                                max_files: int | None = None) -> DataFrame:
     """Closed feed buckets with HLL-sketched distinct users (fixed state per bucket)."""
     base = _bucket_stream(spark, data_dir, "feed_actions", rollup.FEED, True, root, max_files)
-    return rollup.bucket_table(spark, base).select("bucket", *batch_rollup.FEED_COLUMNS)
+    return rollup.bucket_table(spark, base, rollup.FEED).select("bucket", *batch_rollup.FEED_COLUMNS)
 
 
 def stream_points_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -101,16 +107,11 @@ def stream_points_upsert(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def _streamed_long(spark: SparkSession, feed_base: str, msg_base: str, streaming: bool) -> DataFrame:
-    def read(base: str, metrics, cols) -> DataFrame:
-        path = os.path.join(base, "buckets")
-        if streaming:
-            schema = spark.read.parquet(path).schema
-            df = spark.readStream.schema(schema).parquet(path)
-        else:
-            df = spark.read.parquet(path)
+    def read(base: str, kind: str, metrics, cols) -> DataFrame:
+        df = rollup.bucket_stream(spark, base, kind) if streaming else rollup.bucket_table(spark, base, kind)
         return batch_rollup.to_long(df.select("bucket", *cols), metrics)
-    return (read(feed_base, FEED_METRICS, batch_rollup.FEED_COLUMNS)
-            .unionByName(read(msg_base, MESSAGE_METRICS, batch_rollup.MESSAGE_COLUMNS)))
+    return (read(feed_base, rollup.FEED, FEED_METRICS, batch_rollup.FEED_COLUMNS)
+            .unionByName(read(msg_base, rollup.MESSAGE, MESSAGE_METRICS, batch_rollup.MESSAGE_COLUMNS)))
 
 
 def _alert_stream(spark: SparkSession, data_dir: str, detector: str, root: str | None) -> DataFrame:

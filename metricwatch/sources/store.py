@@ -12,8 +12,9 @@ a run:
   so a rerun replaces the partitions it touches and nothing else;
 * versioned tables get a new ``version-NNNNN`` folder per write; older versions
   stay readable;
-* append-only tables get one folder per batch, named by a deterministic batch id,
-  so replaying a batch rewrites the same folder instead of adding rows.
+* append-only tables get one folder per batch, named by a deterministic batch id.
+  Committed folders never change: what a later run of the same batch adds goes to
+  a further part of the batch.
 """
 
 from __future__ import annotations
@@ -43,12 +44,13 @@ def shared_root(spark: SparkSession) -> str:
 
 # Version of the folder layout below; a new layout gets new folders instead of
 # reading state (checkpoints, batches) written by another one.
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """A folder for the tables derived from the dataset at ``data_dir``."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    fs, p = _jvm_fs(spark, data_dir)
+    tag = hashlib.sha1(fs.makeQualified(p).toString().encode()).hexdigest()[:12]
     return os.path.join(shared_root(spark), "metricwatch", LAYOUT, tag)
 
 
@@ -57,6 +59,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _jvm_fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _jvm_fs(spark, path)
+    fs.mkdirs(p)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     fs, p = _jvm_fs(spark, path)
     return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
@@ -75,40 +87,48 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
      .partitionBy(*partition_cols).parquet(path))
 
 
-def write_version(df: DataFrame, path: str) -> str:
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all versions of the table at ``path``, in order."""
+    return sorted(int(d.removeprefix("version-")) for d in list_dirs(spark, path) if d.startswith("version-"))
+
+
+def _version_folder(path: str, number: int) -> str:
+    return os.path.join(path, f"version-{number:05d}")
+
+
+def write_version(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ()) -> str:
     """Write ``df`` as the next version of the table at ``path``; return its folder."""
-    spark = df.sparkSession
-    versions = [d for d in list_dirs(spark, path) if d.startswith("version-")]
-    nxt = 1 + max([int(d.split("-")[1]) for d in versions] or [0])
-    target = os.path.join(path, f"version-{nxt:05d}")
-    df.write.mode("errorifexists").parquet(target)
+    target = _version_folder(path, 1 + max(_versions(df.sparkSession, path), default=0))
+    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(target)
     return target
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version of the table at ``path``."""
-    for d in reversed([d for d in list_dirs(spark, path) if d.startswith("version-")]):
-        full = os.path.join(path, d)
+    for number in reversed(_versions(spark, path)):
+        full = _version_folder(path, number)
         if committed(spark, full):
             return full
     return None
 
 
-def committed_batches(spark: SparkSession, path: str, exclude: str | None = None) -> list[str]:
-    """Committed batch folders of an append-only table, optionally without one batch."""
+def committed_batches(spark: SparkSession, path: str, batch_id: str | None = None) -> list[str]:
+    """Committed folders of an append-only table: all of them, or the parts of one batch."""
     return [os.path.join(path, d) for d in list_dirs(spark, path)
-            if d.startswith("batch=") and d != f"batch={exclude}" and committed(spark, os.path.join(path, d))]
+            if d.startswith("batch=") and batch_id in (None, d.removeprefix("batch=").partition(".")[0])
+            and committed(spark, os.path.join(path, d))]
 
 
-def write_batch(df: DataFrame, path: str, batch_id: str) -> str:
-    """Write (or rewrite) the batch folder ``batch=<batch_id>``: a replay replaces, never adds."""
-    target = os.path.join(path, f"batch={batch_id}")
-    df.write.mode("overwrite").parquet(target)
-    return target
+def append_part(df: DataFrame, path: str, batch_id: str) -> None:
+    """Add ``df`` to the batch as a folder of its own; a batch that has a part gets no empty ones."""
+    parts = len(committed_batches(df.sparkSession, path, batch_id))
+    if parts == 0 or not df.isEmpty():
+        # Only a part that was never committed can be in the way.
+        df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}" + (f".{parts}" if parts else "")))
 
 
-def read_batches(spark: SparkSession, path: str, schema, exclude: str | None = None) -> DataFrame | None:
-    dirs = committed_batches(spark, path, exclude)
+def read_batches(spark: SparkSession, path: str, schema, batch_id: str | None = None) -> DataFrame | None:
+    dirs = committed_batches(spark, path, batch_id)
     if not dirs:
         return None
     return spark.read.schema(schema).parquet(*dirs)

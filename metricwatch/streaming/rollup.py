@@ -28,6 +28,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from metricwatch.config import BUCKET_SECONDS
 from metricwatch.functions.timefns import bucket_start, ntz, plus_seconds
@@ -37,6 +38,11 @@ from metricwatch.sources import store
 FEED = "feed"
 MESSAGE = "message"
 
+BUCKET_SCHEMAS = {
+    FEED: "bucket timestamp_ntz, feed_users bigint, views bigint, likes bigint, ctr double",
+    MESSAGE: "bucket timestamp_ntz, msg_users bigint, messages bigint",
+}
+
 
 def _counted(batch: DataFrame, allowance_seconds: int) -> DataFrame:
     ev = batch.where(F.col("time").isNotNull()).withColumn("bucket", bucket_start("time", BUCKET_SECONDS))
@@ -104,7 +110,9 @@ def bucket_batch_writer(root: str, kind: str, approx: bool = False, allowance_se
         if prev is not None:
             closing = closing & (plus_seconds("bucket", delay) > ntz(prev))
         lo_day = (prev - dt.timedelta(seconds=delay)).date() if prev is not None else None
-        all_parts = spark.read.parquet(partial_path).where(F.col("batch") <= batch_id)
+        last_day = (hwm - dt.timedelta(seconds=delay)).date()
+        all_parts = spark.read.schema(_with_partitions(parts)).parquet(partial_path).where(
+            (F.col("batch") <= batch_id) & (F.col("day") <= F.lit(last_day)))
         if lo_day is not None:
             all_parts = all_parts.where(F.col("day") >= F.lit(lo_day))
         emitted = _emit(all_parts.where(closing), kind, approx).withColumn("batch", F.lit(int(batch_id)))
@@ -114,6 +122,23 @@ def bucket_batch_writer(root: str, kind: str, approx: bool = False, allowance_se
     return process
 
 
-def bucket_table(spark: SparkSession, root: str) -> DataFrame:
+def _with_partitions(parts: DataFrame) -> StructType:
+    """Schema of the stored partials: all columns may be null, as in any Parquet table."""
+    return StructType([StructField(f.name, f.dataType, True) for f in parts.schema])
+
+
+def _bucket_folder(spark: SparkSession, root: str) -> str:
+    """The folder of emitted buckets; it is empty until the first bucket has closed."""
+    path = os.path.join(root, "buckets")
+    store.make_folder(spark, path)
+    return path
+
+
+def bucket_table(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """The emitted buckets of a rollup stream (all committed batches)."""
-    return spark.read.parquet(os.path.join(root, "buckets")).drop("batch")
+    return spark.read.schema(BUCKET_SCHEMAS[kind]).parquet(_bucket_folder(spark, root))
+
+
+def bucket_stream(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """The emitted buckets as a stream, each once."""
+    return spark.readStream.schema(BUCKET_SCHEMAS[kind]).parquet(_bucket_folder(spark, root))

@@ -20,10 +20,9 @@ def spark():
     builder = (SparkSession.builder.master("local[4]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="metricwatch-tests-"))
                .config("spark.ui.showConsoleProgress", "false"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="metricwatch-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
