@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from metricwatch.llm.tables import corpus_table, run_folder, stored
 
@@ -29,7 +30,7 @@ MOST_COPIES = 3
 GROUP_ROWS = 1000
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def word_count(texts: pd.Series) -> pd.Series:
     """Number of words between ASCII white space; null has none."""
     return pd.Series([len(t.encode().split()) if t else 0 for t in texts], dtype="int64")
