@@ -25,7 +25,7 @@ from metricwatch.llm.tables import corpus_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Fragments a task remembers before it starts afresh.
-REMEMBERED_FRAGMENTS = 400_000
+REMEMBERED_FRAGMENTS = 150_000
 
 _SPACE_AFTER_BLANK = re.compile(r"(?:\A|\s) ")
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -134,12 +134,25 @@ def decode(spark: SparkSession, ids: Column, tokenizer: str) -> Column:
     return decoded(ids)
 
 
+def round_trip(spark: SparkSession, text: Column, tokenizer: str) -> Column:
+    """Both at once, in one pass over the texts: ``ids`` as from ``encode`` and the text ``decoded`` from them."""
+    shared = spark.sparkContext.broadcast(tokenizer)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = FragmentCodec(shared.value)
+        for texts in batches:
+            ids = [codec.encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
+
+    return there_and_back(text)
+
+
 def tokenised_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Round trip of every document: number of tokens and digests of the ids and of the decoded text."""
     tokenizer = read_tokenizer(tokenizer_path)
     docs = corpus_table(spark, data_dir, "documents")
-    ids = docs.select("doc_id", encode(spark, F.col("text"), tokenizer).alias("ids"))
-    both = ids.select("doc_id", "ids", decode(spark, F.col("ids"), tokenizer).alias("decoded"))
-    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    both = docs.select("doc_id", round_trip(spark, F.col("text"), tokenizer).alias("found"))
+    return both.select("doc_id", "found.*").select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

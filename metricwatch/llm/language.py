@@ -68,7 +68,7 @@ class _Scores(dict):
 
 
 # Distinct words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 def _frequencies(counts: list, languages: list[str]) -> dict[str, np.ndarray]:
@@ -82,7 +82,7 @@ def _frequencies(counts: list, languages: list[str]) -> dict[str, np.ndarray]:
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_per_language: int = 4000,
-          max_words: int = 100_000, max_grams: int = 30_000) -> LanguageModel:
+          max_words: int = 50_000, max_grams: int = 20_000) -> LanguageModel:
     """Fit a model on labelled texts; rows without text or language are left out.
 
     An input without any labelled text gives a model without languages.
