@@ -47,9 +47,9 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def tokenised(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document (little-endian unsigned 32-bit) and whether they decode to its text."""
     tokenizer = bpe.read_tokenizer()
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode(spark, F.col("text"), tokenizer).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode(spark, F.col("ids"), tokenizer))
-    return decoded.select("doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    both = docs.select("doc_id", "lang", "source", "text",
+                       bpe.round_trip(spark, F.col("text"), tokenizer).alias("found"))
+    return both.select("doc_id", "lang", "source", "text", "found.*").select("doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
