@@ -60,12 +60,10 @@ class FragmentCodec:
             self.pieces[i] = added[i] if i in added else bytes(alphabet[c] for c in token)
         for i, content in added.items():
             self.pieces[i] = content
-        self.inside = np.zeros((256, 256), dtype=bool)  # byte pairs that some token holds
-        for piece in self.pieces:
-            codes = np.frombuffer(piece, dtype=np.uint8)
-            self.inside[codes[:-1], codes[1:]] = True
-        blanks = {0x20, *range(0x09, 0x0E)}
-        self.cuts_at_spaces = not any(self.inside[b, 0x20] for b in range(256) if b not in blanks)
+        # Pairs of a byte and a space that some token holds; they forbid a cut unless the byte ends a blank,
+        # after which texts are never cut.
+        self.cuts_at_spaces = all(piece[:i].decode("utf-8", "replace")[-1].isspace()
+                                  for piece in self.pieces for i in range(1, len(piece)) if piece[i] == 0x20)
         self.first, self.later = _Encoded(self, ""), _Encoded(self, " ")
 
     def encode(self, text: str) -> bytes:
