@@ -27,7 +27,7 @@ from metricwatch.llm.tables import corpus_table, run_folder, stored
 LENGTH = 50
 GRAM = 28
 # Bytes of text whose anchors one task groups.
-RANGE_BYTES = 4_000_000
+RANGE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
