@@ -44,13 +44,15 @@ def ts_text(c) -> Column:
     return F.date_format(col_of(c), "yyyy-MM-dd HH:mm:ss")
 
 
-def alert_message(detector, label, bucket, value, deviation, chart_url, dashboard_url) -> Column:
-    """Chat text of one alert: heading, metric label, bucket, value, deviation and two links.
+def alert_message(detector, label, bucket, value, deviation, chart_url, dashboard_url,
+                  mention: str | None = None) -> Column:
+    """Chat text of one alert: heading, person mentioned, metric label, bucket, value, deviation and two links.
 
     Every field is escaped, so the text is valid Markdown V2 whatever it holds.
     """
     parts = [
         F.lit("*Metric alert* \\("), escape_markdown(detector), F.lit(" check\\)\n"),
+        *([] if mention is None else [escape_markdown(F.lit(mention)), F.lit("\n")]),
         F.lit("Metric: "), escape_markdown(label), F.lit("\n"),
         F.lit("Bucket: "), escape_markdown(ts_text(bucket)), F.lit("\n"),
         F.lit("Value: "), escape_markdown(shortest_decimal(value)), F.lit("\n"),

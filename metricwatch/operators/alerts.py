@@ -17,14 +17,15 @@ ALERT_LOG_COLUMNS = ("alert_id", "detector", "slice", "metric", "bucket", "value
                      "deviation_pct", "sent_at", "destination", "message")
 
 
-def alert_id(detector="detector", slice_="slice", metric="metric", bucket="bucket"):
-    """16 lower-case hex digits from (detector, slice, metric, bucket): equal on every rerun."""
-    key = F.concat_ws("\u001f", F.col(detector), F.col(slice_), F.col(metric), ts_text(F.col(bucket)))
+def alert_id(detector="detector", slice_="slice", metric="metric", bucket="bucket", *more):
+    """16 lower-case hex digits from (detector, slice, metric, bucket) and ``more``: equal on every rerun."""
+    key = F.concat_ws("\u001f", F.col(detector), F.col(slice_), F.col(metric), ts_text(F.col(bucket)), *more)
     return F.substring(F.sha2(key, 256), 1, 16)
 
 
 def to_alert_records(verdicts: DataFrame, detector: str, settings: MonitorSettings,
-                     slice_col: str | None = None, sent_at: dt.datetime | Column | None = None) -> DataFrame:
+                     slice_col: str | None = None, sent_at: dt.datetime | Column | None = None,
+                     mention: str | None = None) -> DataFrame:
     """One alert-log row per anomalous verdict, with destination, label and message text.
 
     ``verdicts`` holds ``metric, bucket, value, lower, upper, deviation_pct`` (and
@@ -44,13 +45,20 @@ def to_alert_records(verdicts: DataFrame, detector: str, settings: MonitorSettin
             .withColumn("sent_at", sent_at if isinstance(sent_at, Column)
                         else ntz(sent_at) if sent_at else F.lit(None).cast("timestamp_ntz"))
             .withColumn("message", alert_message(F.lit(detector), label, F.col("bucket"), F.col("value"),
-                                                 F.col("deviation_pct"), chart, board)))
+                                                 F.col("deviation_pct"), chart, board, mention)))
     return rows.select(*ALERT_LOG_COLUMNS, "label")
 
 
-def not_yet_logged(candidates: DataFrame, log: DataFrame) -> DataFrame:
-    """Candidates whose (detector, slice, metric, bucket) is not in the log (exact match)."""
-    return candidates.join(log.select(*ALERT_KEY).distinct(), list(ALERT_KEY), "left_anti")
+def addressed_to(records: DataFrame, destination: str | None) -> DataFrame:
+    """Alert records for one chat (null: each metric's own), with an id for every alert and chat."""
+    chat = F.col("destination") if destination is None else F.lit(destination)
+    return records.withColumn("destination", chat).withColumn(
+        "alert_id", alert_id("detector", "slice", "metric", "bucket", "destination"))
+
+
+def not_yet_logged(candidates: DataFrame, log: DataFrame, key: tuple[str, ...] = ALERT_KEY) -> DataFrame:
+    """Candidates whose ``key`` (detector, slice, metric, bucket) is not in the log (exact match)."""
+    return candidates.join(log.select(*key).distinct(), list(key), "left_anti")
 
 
 def first_sends(log: DataFrame) -> DataFrame:

@@ -139,6 +139,25 @@ def alert_messages(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFA
     return added.select("alert_id", "detector", "slice", "metric", "bucket", "destination", "message")
 
 
+def manual_check_delivery(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                          destination: str | None = "oncall-product", mention: str | None = "@duty_lead",
+                          root: str | None = None) -> DataFrame:
+    """Messages of a rolling check for one chat (null: each metric's own), mentioning one person.
+
+    Alerts that the input log already has for that chat are left out; alerts sent
+    only elsewhere are not.  The messages are appended to the alert log once.
+    """
+    settings = require_valid_settings(spark, data_dir)
+    root, key = _root(spark, data_dir, root), (*alerts.ALERT_KEY, "destination")
+    records = alerts.to_alert_records(product.latest_rolling(spark, data_dir, as_of, settings), "rolling", settings,
+                                      sent_at=as_of, mention=mention)
+    due = store.cut_lineage(alerts.not_yet_logged(alerts.addressed_to(records, destination),
+                                                  tables.alert_log(spark, data_dir), key))
+    new = alerts.not_yet_logged(due, current_alert_log(spark, data_dir, root), key)
+    store.append_part(new.select(*alerts.ALERT_LOG_COLUMNS), alert_log_path(root), f"manual-all-{_stamp(as_of)}")
+    return due.select("destination", "metric", "bucket", "label", "value", "deviation_pct", "message")
+
+
 # ---------------------------------------------------------------- alert log maintenance and audits
 
 def alert_log_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the jobs over pre-aggregated metric points."""
 
-from metricwatch.plans.product_sql import AS_OF, _latest, _r2, _seasonal_verdicts
+from metricwatch.plans.product_sql import AS_OF, _feed, _latest, _long, _msg, _r2, _seasonal_verdicts
 
 METRIC_POINTS_COMPACT_SQL = """
 WITH p AS (SELECT slice, metric, bucket, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, reported_at
@@ -56,3 +56,14 @@ SELECT *, NOT (lower < value AND value < upper) AS is_anomaly,
   FROM b"""
 
 SLICE_ROLLING_CHECK_SQL = _latest(SLICE_ROLLING_VERDICTS_TODAY_SQL, "slice")
+
+
+def _sliced(rollup: str, log: str) -> str:
+    """``rollup`` over ``log`` with every event once for each slice that it belongs to."""
+    return rollup.replace(f"FROM {log}", f"""FROM (
+        SELECT *, unnest(list_distinct(['all', c, o, c || '/' || o])) AS slice
+          FROM (SELECT *, nullif(lower(trim(country)), '') AS c, nullif(lower(trim(os)), '') AS o FROM {log}))""")
+
+
+SLICE_POINTS_BUILD_SQL = _long(_sliced(_feed("slice IS NOT NULL", keys="slice"), "feed_actions"),
+                               _sliced(_msg("slice IS NOT NULL", keys="slice"), "message_actions"), "slice")

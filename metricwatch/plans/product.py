@@ -74,20 +74,40 @@ def gap_filled_metrics(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     return rollup.gap_filled_product_series(feed, msgs, lo, as_of, first, last)
 
 
-def day_over_day_metrics(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Each closed bucket of the rolling check's day beside the same time of day yesterday."""
+def day_over_day_metrics(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         how: str = "left") -> DataFrame:
+    """Each closed bucket of the rolling check's day beside the same time of day yesterday.
+
+    With ``how="inner"``, buckets that yesterday lacks are left out.
+    """
     feed, msgs = _events(spark, data_dir)
     today = rollup.product_series(feed, msgs, _ago(as_of, ROLLING_SPAN_SECONDS), as_of, closed_at=as_of)
     yday = rollup.product_series(feed, msgs, _ago(as_of, ROLLING_SPAN_SECONDS + DAY_SECONDS),
                                  _ago(as_of, DAY_SECONDS))
     prev = yday.select("metric", F.col("bucket").alias("bucket_prev"), F.col("value").alias("value_prev"))
     return (today.withColumn("bucket_prev", plus_seconds("bucket", -DAY_SECONDS))
-            .join(prev, ["metric", "bucket_prev"], "left")
+            .join(prev, ["metric", "bucket_prev"], how)
             .select("metric", "bucket", "value", "bucket_prev", "value_prev"))
 
 
 # ---------------------------------------------------------------- whole-log rollups
 
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily growth of each metric over the quarter-hours that both the day and the day before have."""
+    series = rollup.product_series(*_events(spark, data_dir), None, None).where(F.col("value").isNotNull())
+    # Every value counts for its own bucket and, as the earlier value, for the same one a day later.
+    uses = F.array(F.struct("bucket", "value", F.lit(None).cast("double").alias("prev")),
+                   F.struct(plus_seconds("bucket", DAY_SECONDS).alias("bucket"), F.lit(None).cast("double").alias("value"),
+                            F.col("value").alias("prev")))
+    matched = (series.select("metric", F.inline(uses)).groupBy("metric", "bucket")
+               .agg(F.max("value").alias("value"), F.max("prev").alias("prev"))
+               .where("value IS NOT NULL AND prev IS NOT NULL"))
+    daily = matched.groupBy("metric", F.to_date("bucket").alias("day")).agg(
+        F.count("*").alias("matched"), F.avg("value").alias("mean_value"), F.avg("prev").alias("mean_prev"))
+    growth = F.try_divide(100 * (F.col("mean_value") - F.col("mean_prev")), F.col("mean_prev"))
+    return daily.withColumn("growth_pct", growth)
+
+
 def approx_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct feed users per bucket over the whole log (relative error ~1%)."""
     return rollup.approx_feed_users(tables.feed_actions(spark, data_dir), rsd=rsd)

@@ -202,3 +202,12 @@ ROLLING_ANOMALIES_TODAY_SQL = f"""
 SELECT v.metric, v.bucket, s.label, v.value, v.lower, v.upper, v.deviation_pct
   FROM ({ROLLING_VERDICTS_TODAY_SQL}) v JOIN monitor_settings s ON s.metric = v.metric AND s.detector = 'rolling'
  WHERE v.is_anomaly"""
+
+LIKE_FOR_LIKE_GROWTH_SQL = f"""
+WITH s AS ({_long(_feed("true"), _msg("true"))}),
+m AS (SELECT t.metric, CAST(t.bucket AS DATE) AS day, t.value, y.value AS prev
+        FROM s t JOIN s y ON y.metric = t.metric AND y.bucket = t.bucket - INTERVAL 1 DAY
+       WHERE t.value IS NOT NULL AND y.value IS NOT NULL)
+SELECT metric, day, count(*) AS matched, avg(value) AS mean_value, avg(prev) AS mean_prev,
+       100 * (avg(value) - avg(prev)) / nullif(avg(prev), 0) AS growth_pct
+  FROM m GROUP BY ALL"""

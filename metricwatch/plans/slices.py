@@ -28,11 +28,31 @@ SPAN_BUCKETS = 1344
 def _series(spark: SparkSession, data_dir: str, lo: dt.datetime, as_of: dt.datetime) -> DataFrame:
     """Current point values with ``lo <= bucket`` and ``bucket + 15 min <= as_of``."""
     pts = tables.metric_points(spark, data_dir).where(
-        (F.col("bucket") >= ntz(lo)) & (plus_seconds("bucket", BUCKET_SECONDS) <= ntz(as_of)))
+        (F.col("bucket") >= ntz(lo)) & (F.col("bucket") <= ntz(as_of - dt.timedelta(seconds=BUCKET_SECONDS))))
     # One row per series and bucket, used for both history and today: materialised once.
     return store.cut_lineage(points.current_points(pts).select("slice", "metric", "bucket", "value"))
 
 
+def slice_points_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Metric points of the whole product, each country, each OS and each country/OS, from the event logs.
+
+    They are stored, by day, as the ``metric_points`` table of the folder ``<root>/slice_points``,
+    which the slice checks take as ``points_dir``; a rerun replaces the days it finds.
+    """
+    def sliced(events: DataFrame) -> DataFrame:
+        country, os_name = (F.nullif(F.lower(F.trim(c)), F.lit("")) for c in ("country", "os"))
+        names = F.array(F.lit("all"), country, os_name, F.concat(country, F.lit("/"), os_name))
+        return events.withColumn("slice", F.explode(F.array_distinct(F.array_compact(names))))
+
+    series = rollup.product_series(sliced(tables.feed_actions(spark, data_dir)),
+                                   sliced(tables.message_actions(spark, data_dir)), None, None, keys=KEYS)
+    folder = os.path.join(root or store.dataset_root(spark, data_dir), "slice_points")
+    reported = series.withColumn("reported_at", plus_seconds("bucket", BUCKET_SECONDS))
+    store.write_partitioned(reported.withColumn("day", F.to_date("bucket")).repartition("day", "metric"),
+                            tables.table_path(folder, "metric_points"), ["day"])
+    return tables.metric_points(spark, folder).select("slice", "metric", "bucket", "value")
+
+
 def metric_points_compact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the points into the stored current-value table (a new version per merge).
 
@@ -70,28 +90,30 @@ def slice_seasonal_profile(spark: SparkSession, data_dir: str, as_of: dt.datetim
     return band.select("slice", "metric", "slot", "q1", "q3", "lo", "hi", "lower", "upper")
 
 
-def slice_seasonal_verdicts_today(spark: SparkSession, data_dir: str,
-                                  as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def slice_seasonal_verdicts_today(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                                  points_dir: str | None = None) -> DataFrame:
     """Seasonal verdict for every bucket of the last day in every slice and metric."""
-    series = _series(spark, data_dir, as_of - dt.timedelta(seconds=SEASONAL_SPAN_SECONDS), as_of)
+    series = _series(spark, points_dir or data_dir, as_of - dt.timedelta(seconds=SEASONAL_SPAN_SECONDS), as_of)
     return seasonal.seasonal_verdicts(series, as_of, _settings(spark, data_dir), KEYS, offsets=False)
 
 
-def slice_seasonal_check(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Latest seasonal verdict per slice and metric."""
-    return rollup.latest_per_series(slice_seasonal_verdicts_today(spark, data_dir, as_of), KEYS)
+def slice_seasonal_check(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         points_dir: str | None = None) -> DataFrame:
+    """Latest seasonal verdict per slice and metric; the points may lie in a folder of their own."""
+    return rollup.latest_per_series(slice_seasonal_verdicts_today(spark, data_dir, as_of, points_dir), KEYS)
 
 
-def slice_rolling_verdicts_today(spark: SparkSession, data_dir: str,
-                                 as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def slice_rolling_verdicts_today(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                                 points_dir: str | None = None) -> DataFrame:
     """Rolling verdict for every bucket of the last 85,000 s in every slice and metric."""
-    series = _series(spark, data_dir, as_of - dt.timedelta(seconds=ROLLING_SPAN_SECONDS), as_of)
+    series = _series(spark, points_dir or data_dir, as_of - dt.timedelta(seconds=ROLLING_SPAN_SECONDS), as_of)
     return rolling.rolling_verdicts(series, _settings(spark, data_dir), KEYS)
 
 
-def slice_rolling_check(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Latest rolling verdict per slice and metric."""
-    return rollup.latest_per_series(slice_rolling_verdicts_today(spark, data_dir, as_of), KEYS)
+def slice_rolling_check(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        points_dir: str | None = None) -> DataFrame:
+    """Latest rolling verdict per slice and metric; the points may lie in a folder of their own."""
+    return rollup.latest_per_series(slice_rolling_verdicts_today(spark, data_dir, as_of, points_dir), KEYS)
 
 
 def top_anomalous_slices(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,

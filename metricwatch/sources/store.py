@@ -47,10 +47,23 @@ def shared_root(spark: SparkSession) -> str:
 LAYOUT = "layout-4"
 
 
+CATALOG = "catalog:"  # starts the name of a dataset that is a catalog database, not a folder
+
+
+def in_catalog(data_dir: str) -> bool:
+    return data_dir.startswith(CATALOG)
+
+
+def _full_name(spark: SparkSession, data_dir: str) -> str:
+    if in_catalog(data_dir):
+        return data_dir
+    fs, p = _jvm_fs(spark, data_dir)
+    return fs.makeQualified(p).toString()
+
+
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """A folder for the tables derived from the dataset at ``data_dir``."""
-    fs, p = _jvm_fs(spark, data_dir)
-    tag = hashlib.sha1(fs.makeQualified(p).toString().encode()).hexdigest()[:12]
+    tag = hashlib.sha1(_full_name(spark, data_dir).encode()).hexdigest()[:12]
     return os.path.join(shared_root(spark), "metricwatch", LAYOUT, tag)
 
 

@@ -1,13 +1,17 @@
-"""Read the monitor's tables from a folder of Parquet tables, with declared schemas."""
+"""Read the monitor's tables from a folder of Parquet tables or from a catalog database, with declared schemas.
+
+Where jobs take a ``data_dir``, ``catalog:<database>`` names a database of the session's catalog.
+"""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricwatch.config import MonitorSettings
-from metricwatch.sources import schemas
+from metricwatch.sources import schemas, store
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +24,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A declared schema avoids a footer-inference pass over every file and pins the
     column types the jobs rely on; filters and projections still push down.
     """
+    if store.in_catalog(data_dir):
+        found = spark.read.table(f"{data_dir.removeprefix(store.CATALOG)}.{name}")
+        return found.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.BY_NAME[name]])
     return spark.read.schema(schemas.BY_NAME[name]).parquet(table_path(data_dir, name))
 
 

@@ -16,6 +16,7 @@ PURE = {
     "day_over_day_metrics": (product.day_over_day_metrics, product_sql.DAY_OVER_DAY_METRICS_SQL),
     "feed_metrics_by_country": (product.feed_metrics_by_country, product_sql.FEED_METRICS_BY_COUNTRY_SQL),
     "message_metrics_by_country": (product.message_metrics_by_country, product_sql.MESSAGE_METRICS_BY_COUNTRY_SQL),
+    "like_for_like_growth": (product.like_for_like_growth, product_sql.LIKE_FOR_LIKE_GROWTH_SQL),
     "slot_quartiles": (product.slot_quartiles, product_sql.SLOT_QUARTILES_SQL),
     "seasonal_profile": (product.seasonal_profile, product_sql.SEASONAL_PROFILE_SQL),
     "seasonal_verdicts_today": (product.seasonal_verdicts_today, product_sql.SEASONAL_VERDICTS_TODAY_SQL),
@@ -56,6 +57,7 @@ STORED = {
     "feed_rejects": (quality.feed_rejects, audit_sql.FEED_REJECTS_SQL),
     "message_ingest": (quality.message_ingest, audit_sql.MESSAGE_INGEST_SQL),
     "message_rejects": (quality.message_rejects, audit_sql.MESSAGE_REJECTS_SQL),
+    "slice_points_build": (slices.slice_points_build, points_sql.SLICE_POINTS_BUILD_SQL),
     "metric_points_compact": (slices.metric_points_compact, points_sql.METRIC_POINTS_COMPACT_SQL),
 }
 
