@@ -60,11 +60,12 @@ def anchors(text: np.ndarray, hashes: PrefixHashes) -> tuple[np.ndarray, np.ndar
     grams = hashes(text, GRAM)
     if len(text) < LENGTH:
         return grams[:0], np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    width = LENGTH - GRAM + 1
-    at = np.arange(len(text) - LENGTH + 1)
-    at += np.lib.stride_tricks.sliding_window_view(grams, width).argmin(axis=1)
-    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    return grams[at[first]], first, np.r_[first[1:], len(at)] - 1
+    smallest, width = grams, 1
+    while width < LENGTH - GRAM + 1:  # smallest hash of ever wider windows
+        step = min(width, LENGTH - GRAM + 1 - width)
+        smallest, width = np.minimum(smallest[:-step], smallest[step:]), width + step
+    first = np.flatnonzero(np.r_[True, smallest[1:] != smallest[:-1]])
+    return smallest[first], first, np.r_[first[1:], len(smallest)] - 1
 
 
 def _range_of(anchor: np.ndarray, ranges: int) -> np.ndarray:
