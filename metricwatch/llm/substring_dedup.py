@@ -13,7 +13,6 @@ strings around the remaining anchors, as one piece of text for each anchor, are
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metricwatch.llm.tables import corpus_table, run_folder, stored
+from metricwatch.llm.tables import corpus_table
 
 LENGTH = 50
 GRAM = 28
@@ -195,24 +194,20 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``kept`` is the rest as bytes, since a cut may fall inside a character.  A null text is
     empty.  Ids are taken as unique; rows that repeat an id count as the same document.
     """
-    folder = run_folder(docs.sparkSession, "repeats")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
     ranges = 1 + size // range_bytes
     listed = texts.mapInPandas(_anchor_lists(ranges), "range long, ids array<long>, counts array<int>, anchors binary")
     shared = listed.groupBy("range").applyInPandas(_shared_anchors, "id long, range long, shared binary")
     by_doc = shared.groupBy("id").agg(F.collect_list(F.struct("range", "shared")).alias("shared"))
-    marked = stored(texts.join(by_doc, "id", "left"), os.path.join(folder, "marked"))
-    pieces = marked.where("shared is not null").mapInPandas(
+    # Every step is used once, so nothing but shuffles is kept on disk.
+    pieces = texts.join(by_doc, "id").mapInPandas(
         _pieces(ranges), "range long, ids array<long>, starts array<long>, lengths array<long>, bytes binary")
     stretches = (pieces.groupBy("range").applyInPandas(_repeats, "id long, start long, stop long")
                  .groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("stretches")))
-    hit = marked.where("shared is not null").select("id", "text").join(stretches, "id", "left")
-    whole = marked.where("shared is null").select(
-        "id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
-        F.lit(0).cast("long").alias("n_spans"), F.col("text").cast("binary").alias("kept"))
-    return whole.unionByName(hit.select("id", F.octet_length("text").cast("long").alias("n_bytes"),
-                                        _without("text", "stretches").alias("found")).select("id", "n_bytes", "found.*"))
+    return (texts.join(stretches, "id", "left")
+            .select("id", F.octet_length("text").cast("long").alias("n_bytes"),
+                    _without("text", "stretches").alias("found")).select("id", "n_bytes", "found.*"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
