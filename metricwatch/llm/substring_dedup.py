@@ -13,7 +13,9 @@ strings around the remaining anchors, as one piece of text for each anchor, are
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metricwatch.llm.tables import corpus_table
+from metricwatch.llm.tables import corpus_table, run_folder, stored
 
 LENGTH = 50
 GRAM = 28
 # Bytes of text whose anchors one task groups.
 RANGE_BYTES = 1_000_000
+# The ranges are compared in this many turns, each with its share of the pieces on disk.
+TURNS = 2
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -199,12 +203,18 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ranges = 1 + size // range_bytes
     listed = texts.mapInPandas(_anchor_lists(ranges), "range long, ids array<long>, counts array<int>, anchors binary")
     shared = listed.groupBy("range").applyInPandas(_shared_anchors, "id long, range long, shared binary")
-    by_doc = shared.groupBy("id").agg(F.collect_list(F.struct("range", "shared")).alias("shared"))
-    # Every step is used once, so nothing but shuffles is kept on disk.
-    pieces = texts.join(by_doc, "id").mapInPandas(
-        _pieces(ranges), "range long, ids array<long>, starts array<long>, lengths array<long>, bytes binary")
-    stretches = (pieces.groupBy("range").applyInPandas(_repeats, "id long, start long, stop long")
-                 .groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("stretches")))
+    folder = run_folder(docs.sparkSession, "repeats")
+    by_doc = stored(shared.groupBy("id").agg(F.collect_list(F.struct("range", "shared")).alias("shared")),
+                    os.path.join(folder, "shared"))
+    found = []
+    for turn in range(TURNS):  # the shuffled pieces of one turn are gone before the next
+        due = by_doc.select("id", F.filter("shared", lambda s: s["range"] % TURNS == F.lit(turn)).alias("shared"))
+        pieces = texts.join(due.where(F.size("shared") > 0), "id").mapInPandas(
+            _pieces(ranges), "range long, ids array<long>, starts array<long>, lengths array<long>, bytes binary")
+        found.append(stored(pieces.groupBy("range").applyInPandas(_repeats, "id long, start long, stop long"),
+                            os.path.join(folder, f"stretches-{turn}")))
+    stretches = (reduce(DataFrame.unionByName, found).groupBy("id")
+                 .agg(F.collect_list(F.struct("start", "stop")).alias("stretches")))
     return (texts.join(stretches, "id", "left")
             .select("id", F.octet_length("text").cast("long").alias("n_bytes"),
                     _without("text", "stretches").alias("found")).select("id", "n_bytes", "found.*"))
