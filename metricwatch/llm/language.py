@@ -107,7 +107,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", t
     grams = {}
     for size in range(1, LONGEST_GRAM + 1):
         starts = F.sequence(F.lit(1), F.length("entry") + 3 - size)
-        pieces = F.transform(starts, lambda i, size=size: F.substring(padded, i, F.lit(size)))
+        pieces = F.transform(starts, lambda i: F.substring(padded, i, F.lit(size)))
         counts = (words.where(F.length("entry") + 2 >= size).select("lang", "n", F.explode(pieces).alias("entry"))
                   .where("trim(entry) != ''").groupBy("entry", "lang").agg(F.sum("n").alias("n")))
         grams[size] = most_frequent(counts, max_grams)
