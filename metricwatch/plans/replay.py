@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from metricwatch.config import (BUCKET_SECONDS, FEED_METRICS, MESSAGE_METRICS, ROLLING_SPAN_SECONDS,
                                 MonitorSettings, by_metric)
 from metricwatch.functions.stats import array_mean, array_pop_sd, iqr_lower, iqr_upper, outside_band, r2
-from metricwatch.functions.timefns import bucket_start, micros_between, ntz
-from metricwatch.operators import rolling, rollup, seasonal
+from metricwatch.functions.timefns import bucket_start, micros_between, ntz, plus_seconds
+from metricwatch.operators import points, rolling, rollup, seasonal
 from metricwatch.sources import store, tables
 
 SEASONAL_REPLAY_FROM = dt.date(2025, 3, 13)
@@ -41,6 +41,8 @@ SEASONAL_K_GRID = (0.5, 0.7, 1.0, 1.5, 2.0, 3.0, 3.5, 5.0, 7.0)
 ROLLING_N_GRID = (6, 8, 10, 12, 16, 24)
 ROLLING_K_GRID = (1.0, 1.5, 2.0, 3.0)
 MAX_BROADCAST_INCIDENTS = 100_000
+# A value this close to a lifted bound counts as outside, whatever the rounding of the sums.
+BOUND_MARGIN = 1e-6
 
 VERDICT_COLUMNS = ("metric", "bucket", "value", "lower", "upper", "center", "is_anomaly", "deviation_pct")
 
@@ -51,17 +53,23 @@ def _day_start(d: dt.date) -> dt.datetime:
 
 # ---------------------------------------------------------------- seasonal replay
 
-def _seasonal_replay(spark: SparkSession, data_dir: str, first_day: dt.date, end_day: dt.date,
-                     settings: MonitorSettings, k_values: Sequence[float] | None = None) -> DataFrame:
+def _replay_series(spark: SparkSession, data_dir: str, first_day: dt.date, end_day: dt.date) -> DataFrame:
+    """Bucket series of the replay days and the history before them."""
     feed, msgs = tables.feed_actions(spark, data_dir), tables.message_actions(spark, data_dir)
     lo = _day_start(first_day) - dt.timedelta(days=HISTORY_DAYS)
     hi = _day_start(end_day)
     # Profiles and judged buckets both read the series: materialise it once.
-    series = store.cut_lineage(rollup.product_series(feed, msgs, lo, hi, closed_at=hi))
+    return store.cut_lineage(rollup.product_series(feed, msgs, lo, hi, closed_at=hi))
+
+
+def _seasonal_replay(spark: SparkSession, data_dir: str, first_day: dt.date, end_day: dt.date,
+                     settings: MonitorSettings, k_values: Sequence[float] | None = None,
+                     series: DataFrame | None = None) -> DataFrame:
+    series = series if series is not None else _replay_series(spark, data_dir, first_day, end_day)
     last_day = end_day - dt.timedelta(days=1)
     bands = seasonal.replay_profiles(series, first_day, last_day, settings, history_days=HISTORY_DAYS,
                                      k_values=k_values)
-    today = (series.where((F.col("bucket") >= ntz(_day_start(first_day))) & (F.col("bucket") < ntz(hi)))
+    today = (series.where((F.col("bucket") >= ntz(_day_start(first_day))) & (F.col("bucket") < ntz(_day_start(end_day))))
              .withColumn("day", F.to_date("bucket")))
     extra = ["day"] + (["k"] if k_values is not None else [])
     if k_values is not None:
@@ -120,6 +128,24 @@ def rolling_backfill(spark: SparkSession, data_dir: str, first: dt.datetime = RO
     return _judge_prior(rows, n, k).select(*VERDICT_COLUMNS)
 
 
+def slice_rolling_backfill(spark: SparkSession, data_dir: str, n_by_metric: dict[str, int] | None = None,
+                           k_by_metric: dict[str, float] | None = None) -> DataFrame:
+    """Rolling verdict of every bucket of every slice, as judged at the bucket's end.
+
+    Window lengths and multipliers default to the settings; a metric that lacks either gives no rows.
+    """
+    specs = tables.load_settings(spark, data_dir).rolling
+    ns = n_by_metric if n_by_metric is not None else {m: s.window_rows for m, s in specs.items()}
+    ks = k_by_metric if k_by_metric is not None else {m: s.k for m, s in specs.items()}
+    usable = [m for m in ns if ns[m] is not None and ks.get(m) is not None]
+    series = points.current_points(tables.metric_points(spark, data_dir)).where(F.col("metric").isin(usable))
+    rows = rolling.replay_prior(series.select("slice", "metric", "bucket", "value"), ROLLING_SPAN_SECONDS,
+                                BUCKET_SECONDS, max([ns[m] for m in usable], default=1), keys=["slice"])
+    judged = _judge_prior(rows, by_metric({m: ns[m] for m in usable}).cast("int"),
+                          by_metric({m: float(ks[m]) for m in usable}).cast("double"))
+    return judged.select("slice", *VERDICT_COLUMNS)
+
+
 # ---------------------------------------------------------------- evaluation against incidents
 
 def _labelled(verdicts: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -159,6 +185,51 @@ def false_alarm_rate(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("rate", F.col("false_alarms") / F.col("judged").cast("double")))
 
 
+def _lifted_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal replay rows beside a band without offsets that is lifted to the metric's level.
+
+    ``lift`` is the median distance of the values outside incidents from the band's centre.
+    """
+    days = SEASONAL_REPLAY_FROM, SEASONAL_REPLAY_TO
+    settings, series = tables.load_settings(spark, data_dir), _replay_series(spark, data_dir, *days)
+    preset = (_seasonal_replay(spark, data_dir, *days, settings, series=series)
+              .select("metric", "bucket", F.col("is_anomaly").alias("preset")))
+    plain = (_seasonal_replay(spark, data_dir, *days, settings.without_offsets(), series=series)
+             .select("metric", "bucket", "value", "lower", "upper", "center"))
+    rows = store.cut_lineage(_labelled(plain.join(preset, ["metric", "bucket"]), tables.incidents(spark, data_dir)))
+    lifts = rows.where(~F.col("positive")).groupBy("metric").agg(F.median(F.col("value") - F.col("center")).alias("lift"))
+    above = F.col("value") > F.col("lower") + F.col("lift") + BOUND_MARGIN
+    below = F.col("value") < F.col("upper") + F.col("lift") - BOUND_MARGIN
+    return (rows.join(lifts, "metric", "left").withColumn("lifted", ~(above & below))
+            .withColumn("expected", F.col("center") + F.col("lift")))
+
+
+def tune_band_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric, the lift that fits its seasonal band to the data, and the anomalies with and without it."""
+    return (_lifted_verdicts(spark, data_dir).groupBy("metric")
+            .agg(F.count(F.lit(1)).alias("judged"), F.max("lift").alias("lift"),
+                 F.count_if("preset").alias("preset_anomalies"), F.count_if("lifted").alias("lifted_anomalies"))
+            .withColumn("lifted_anomalies", F.when(F.col("lift").isNotNull(), F.col("lifted_anomalies"))))
+
+
+def incident_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive buckets outside the lifted band, and whether a labelled incident overlaps them."""
+    in_order = F.row_number().over(Window.partitionBy("metric").orderBy("bucket"))
+    episodes = (_lifted_verdicts(spark, data_dir).where("lifted")
+                .withColumn("place", in_order)
+                .withColumn("run", plus_seconds("bucket", F.col("place") * -BUCKET_SECONDS))
+                .groupBy("metric", "run")
+                .agg(F.min("bucket").alias("started_at"), plus_seconds(F.max("bucket"), BUCKET_SECONDS).alias("ended_at"),
+                     F.count(F.lit(1)).alias("buckets"), F.avg("value").alias("mean_value"),
+                     F.avg("expected").alias("mean_expected")).drop("run"))
+    known = tables.incidents(spark, data_dir).select(F.col("metric").alias("of"), F.col("started_at").alias("since"),
+                                                     F.col("ended_at").alias("until"))
+    overlaps = (F.col("metric") == F.col("of")) & (F.col("since") < F.col("ended_at")) & (F.col("until") > F.col("started_at"))
+    return (episodes.join(known, overlaps, "left")
+            .groupBy("metric", "started_at", "ended_at", "buckets", "mean_value", "mean_expected")
+            .agg((F.count("of") > 0).alias("labelled")))
+
+
 def _f1_table(labelled: DataFrame, params: list[str]) -> DataFrame:
     tp = F.count_if(F.col("is_anomaly") & F.col("positive"))
     fp = F.count_if(F.col("is_anomaly") & ~F.col("positive"))

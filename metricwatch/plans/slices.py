@@ -13,11 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.config import (BUCKET_SECONDS, DEFAULT_AS_OF, ROLLING_SPAN_SECONDS,
+from metricwatch.config import (BUCKET_SECONDS, DAY_SECONDS, DEFAULT_AS_OF, ROLLING_SPAN_SECONDS,
                                 SEASONAL_SPAN_SECONDS, MonitorSettings)
 from metricwatch.functions.timefns import ntz, plus_seconds
 from metricwatch.operators import alerts, points, rolling, rollup, seasonal
-from metricwatch.plans import checks
+from metricwatch.plans import checks, product
 from metricwatch.sources import schemas, store, tables
 
 KEYS = ["slice"]
@@ -33,19 +33,21 @@ def _series(spark: SparkSession, data_dir: str, lo: dt.datetime, as_of: dt.datet
     return store.cut_lineage(points.current_points(pts).select("slice", "metric", "bucket", "value"))
 
 
+def _sliced(events: DataFrame) -> DataFrame:
+    """Each event once for every slice that it belongs to."""
+    country, os_name = (F.nullif(F.lower(F.trim(c)), F.lit("")) for c in ("country", "os"))
+    names = F.array(F.lit("all"), country, os_name, F.concat(country, F.lit("/"), os_name))
+    return events.withColumn("slice", F.explode(F.array_distinct(F.array_compact(names))))
+
+
 def slice_points_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Metric points of the whole product, each country, each OS and each country/OS, from the event logs.
 
     They are stored, by day, as the ``metric_points`` table of the folder ``<root>/slice_points``,
     which the slice checks take as ``points_dir``; a rerun replaces the days it finds.
     """
-    def sliced(events: DataFrame) -> DataFrame:
-        country, os_name = (F.nullif(F.lower(F.trim(c)), F.lit("")) for c in ("country", "os"))
-        names = F.array(F.lit("all"), country, os_name, F.concat(country, F.lit("/"), os_name))
-        return events.withColumn("slice", F.explode(F.array_distinct(F.array_compact(names))))
-
-    series = rollup.product_series(sliced(tables.feed_actions(spark, data_dir)),
-                                   sliced(tables.message_actions(spark, data_dir)), None, None, keys=KEYS)
+    series = rollup.product_series(_sliced(tables.feed_actions(spark, data_dir)),
+                                   _sliced(tables.message_actions(spark, data_dir)), None, None, keys=KEYS)
     folder = os.path.join(root or store.dataset_root(spark, data_dir), "slice_points")
     reported = series.withColumn("reported_at", plus_seconds("bucket", BUCKET_SECONDS))
     store.write_partitioned(reported.withColumn("day", F.to_date("bucket")).repartition("day", "metric"),
@@ -53,6 +55,32 @@ def slice_points_build(spark: SparkSession, data_dir: str, root: str | None = No
     return tables.metric_points(spark, folder).select("slice", "metric", "bucket", "value")
 
 
+def alert_drilldown(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """For each metric that alerts, every slice's value in the alerting bucket and a day earlier.
+
+    Only the events of these buckets are read.  A slice without events in one of them counts
+    zero there; its CTR is NULL.
+    """
+    day = dt.timedelta(days=1)
+    latest = rollup.latest_per_series(product.seasonal_verdicts_today(spark, data_dir, as_of))
+    found = latest.where("is_anomaly").select("metric", F.col("bucket").alias("at")).collect()  # one row a metric
+    alerting = spark.createDataFrame(found, "metric string, at timestamp_ntz")
+    due = F.lit(False)
+    for start in sorted({b for r in found for b in (r["at"], r["at"] - day)}):
+        due = due | ((F.col("time") >= ntz(start)) & (F.col("time") < ntz(start + dt.timedelta(seconds=BUCKET_SECONDS))))
+    series = rollup.product_series(_sliced(tables.feed_actions(spark, data_dir).where(due)),
+                                   _sliced(tables.message_actions(spark, data_dir).where(due)), None, None, keys=KEYS)
+    before = plus_seconds("at", -DAY_SECONDS)
+    none = F.when(F.col("metric") != "ctr", F.lit(0.0))
+    return (series.join(F.broadcast(alerting), "metric").where((F.col("bucket") == F.col("at")) | (F.col("bucket") == before))
+            .groupBy("metric", "slice", F.col("at"))
+            .agg(F.max(F.when(F.col("bucket") == F.col("at"), F.col("value"))).alias("now"),
+                 F.max(F.when(F.col("bucket") == before, F.col("value"))).alias("then"))
+            .select("metric", "slice", F.col("at").alias("bucket"), F.coalesce("now", none).alias("value"),
+                    F.coalesce("then", none).alias("value_prev"))
+            .withColumn("change", F.col("value") - F.col("value_prev")))
+
+
 def metric_points_compact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the points into the stored current-value table (a new version per merge).
 
