@@ -27,7 +27,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Fragments a task remembers before it starts afresh.
 REMEMBERED_FRAGMENTS = 150_000
 
-_SPACE_AFTER_BLANK = re.compile(r"(?:\A|\s) ")
+# A space that no other character than a blank precedes; led by the space, as the search then skips from space to space.
+_SPACE_AFTER_BLANK = re.compile(r" (?<!\S )")
 _CUT = re.compile(r"(?<=\S)(?= )")
 
 
