@@ -6,10 +6,14 @@ siblings.  Boosted trees turn this into log odds that the element belongs to the
 text.  The decoding maximises the sum of the odds under one rule: an element can only be
 kept if all its ancestors are.
 
+Words like ``sidebar`` or ``widget`` name a part beside the text, but also wrappers of a
+whole page or article.  They are therefore only evidence, given to the trees with the
+share of the text that the named element holds.
+
 The trees are trained on the pages themselves.  Pages that mark their main part with
 ``article`` or ``main`` give labelled elements; for half of these pages the trees do not
-see which elements lie outside the mark, so they also learn to do without it.  Made-up
-practice pages add surroundings that a site's own pages may lack.  At most
+see the mark, so they also learn to do without it.  Made-up practice pages, whose main
+text is known, add surroundings and wrappers that a site's own pages may lack.  At most
 ``SAMPLE_PAGES`` pages are used for training; extraction reads all pages whole.
 """
 
@@ -47,14 +51,17 @@ BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "button", "di
 # An element of these kinds ends an open one of the kinds named, up to the nearest of the last ones.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
-# Words in attributes that mark what surrounds an article.
-AROUND = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-          "consent", "cookie", "cookies", "disqus", "footer", "form", "gdpr", "header", "login", "masthead", "menu", "modal",
-          "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "recommended", "related",
-          "replies", "reply", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
-          "subscribe", "subscription", "toolbar", "widget"}
+# Words in attributes that name other content than an article, and parts of a layout.
+OTHER = {"ad", "ads", "advert", "advertisement", "adverts", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
+         "cookie", "cookies", "disqus", "gdpr", "login", "newsletter", "pagination", "popup", "promo", "recommended",
+         "related", "replies", "reply", "signup", "sponsor", "sponsored", "subscribe", "subscription"}
+LAYOUT = {"banner", "footer", "form", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "notice",
+          "search", "share", "sharing", "sidebar", "social", "toolbar", "widget"}
+AROUND = OTHER | LAYOUT
 WITHIN = {"article", "body", "content", "entry", "main", "post", "story", "text"}
-FEATURES = 12
+FEATURES = 14
+# Marks what surrounds the text of a practice page; no feature depends on it.
+BESIDE = "beside"
 
 
 @dataclass
@@ -66,38 +73,74 @@ class Page:
     words: list[set[str]] = field(default_factory=lambda: [set()])
     pieces: list[tuple[int, int, str, bool]] = field(default_factory=list)  # element, block, text, inside a link
 
-    def features(self) -> np.ndarray:
+    def marks(self, chars: list[int]) -> list[bool]:
+        """Elements that mark the main part: the leading one, and others that are not part of its surroundings."""
+        marks = [i for i, tag in enumerate(self.tag) if tag in MAIN]
+        out = [False] * len(self.tag)
+        if marks:
+            lead = i = max(marks, key=lambda i: (self.tag[i] == "main", not self.words[i] & AROUND, chars[i]))
+            holds_lead = set()
+            while i >= 0:
+                holds_lead.add(i)
+                i = self.parent[i]
+            beside = [False] * len(self.tag)
+            for i in range(1, len(self.tag)):
+                beside[i] = beside[self.parent[i]] or i not in holds_lead and (
+                    self.tag[i] in BOILERPLATE or bool(self.words[i] & AROUND))
+                out[i] = i == lead or self.tag[i] in MAIN and not beside[i]
+        return out
+
+    def features(self, masked: bool = False) -> np.ndarray:
+        """One row for each element; ``masked`` hides which elements mark the main part."""
         n = len(self.parent)
-        around = [self.tag[i] in BOILERPLATE or bool(self.words[i] & AROUND) for i in range(n)]
-        main = [t in MAIN for t in self.tag]
-        in_main, in_around, depth = [False] * n, [False] * n, [0] * n
-        for i in range(1, n):
-            p = self.parent[i]
-            depth[i], in_main[i] = depth[p] + 1, in_main[p] or main[p]
-            if self.tag[i] == "header" and in_main[i]:  # an article's own heading
-                around[i] = bool(self.words[i] & AROUND - {"header"})
-            in_around[i] = in_around[p] or around[p]
-        chars, linked, tags, holds_main = [0] * n, [0] * n, [1] * n, main[:]
+        chars, linked, tags = [0] * n, [0] * n, [1] * n
         for i, _, text, link in self.pieces:
             chars[i] += len(text)
             linked[i] += len(text) * link
-        children = [0] * n
-        place = [0] * n
-        for i in range(1, n):
-            place[i] = children[self.parent[i]]
-            children[self.parent[i]] += 1
+        own = chars[:]
         for i in range(n - 1, 0, -1):
             p = self.parent[i]
             chars[p] += chars[i]
             linked[p] += linked[i]
             tags[p] += tags[i]
-            holds_main[p] = holds_main[p] or holds_main[i]
+        main = [False] * n if masked else self.marks(chars)
+        holds_main = main[:]
+        for i in range(n - 1, 0, -1):
+            holds_main[self.parent[i]] |= holds_main[i]
+        in_main, depth, children, place = [False] * n, [0] * n, [0] * n, [0] * n
+        whole = [chars[0]] * n  # text of the marked part around an element, or of the page
+        boilerplate = [False] * n
+        # Siblings with the same name count together: a page may be built of "widgets" only.
+        names = [(self.parent[i], self.tag[i] if self.tag[i] in BOILERPLATE else "", *sorted(self.words[i] & LAYOUT))
+                 for i in range(n)]
+        held: dict[tuple, int] = {}
+        for name, size in zip(names, chars):
+            held[name] = held.get(name, 0) + size
+        # Smallest share of the text held by parts that are named as layout, or as other content, and hold this element.
+        layout, other = [1.0] * n, [1.0] * n
+        for i in range(1, n):
+            p = self.parent[i]
+            depth[i], in_main[i] = depth[p] + 1, in_main[p] or main[p]
+            place[i] = children[p]
+            children[p] += 1
+            whole[i] = chars[p] if main[p] and not in_main[p] else whole[p]
+            layout[i], other[i] = layout[p], other[p]
+            boilerplate[i] = self.tag[i] in BOILERPLATE and not (self.tag[i] == "header" and in_main[i])
+            if in_main[i] or not holds_main[i]:
+                if boilerplate[i] or self.words[i] & (LAYOUT - {"header"} if in_main[i] else LAYOUT):
+                    layout[i] = min(layout[i], held[names[i]] / (whole[i] or 1))
+                if self.words[i] & OTHER:
+                    other[i] = min(other[i], chars[i] / (whole[i] or 1))
         outside = holds_main[0]
+        # Share of the text in no named part; without any, a name with much text is one of a wrapper.
+        text = [i for i in range(n) if own[i] and (in_main[i] or main[i] or not outside)]
+        bare = sum(own[i] for i in text if min(layout[i], other[i]) > 0.95) / (sum(own[i] for i in text) or 1)
         return np.array([(
-            self.tag[i] in BOILERPLATE and around[i], bool(self.words[i] & AROUND), in_around[i],
+            boilerplate[i], bool(self.words[i] & AROUND), layout[i],
             outside and not (in_main[i] or holds_main[i]), bool(self.words[i] & WITHIN), np.log1p(chars[i]),
             linked[i] / (chars[i] or 1), chars[i] / tags[i], depth[i], chars[i] / (chars[self.parent[i]] or 1),
-            place[i] / children[self.parent[i]] if i else 0, self.tag[i] in TEXTUAL) for i in range(n)], dtype=float)
+            place[i] / children[self.parent[i]] if i else 0, self.tag[i] in TEXTUAL, other[i], bare) for i in range(n)],
+            dtype=float)
 
     def text(self, odds: np.ndarray) -> str:
         """Text of the elements kept for these log odds."""
@@ -176,43 +219,67 @@ def _attribute_words(attributes: str) -> set[str]:
 
 
 def labelled_elements(page: Page, masked: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Features and classes of a page whose surroundings are marked; ``masked`` hides the mark of the main part."""
+    """Features and classes of a page with a marked main part; ``masked`` hides the mark.
+
+    Named parts inside the mark may or may not belong to the text and are left out.
+    """
     x = page.features()
-    y = ~(x[:, :4] > 0).any(axis=1)
-    if masked:
-        x[:, 3] = 0
-    return x, y.astype(float)
+    y = x[:, 3] == 0
+    clear = ~y | (x[:, 2] == 1) & (x[:, 12] == 1)
+    return (page.features(masked=True) if masked else x)[clear], y[clear].astype(float)
+
+
+def practice_elements(page: Page, masked: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Features and classes of a practice page."""
+    beside = [False] * len(page.parent)
+    for i in range(1, len(beside)):
+        beside[i] = beside[page.parent[i]] or BESIDE in page.words[i]
+    return page.features(masked), 1.0 - np.array(beside)
 
 
 def practice_pages(n: int, seed: int = 3) -> Iterator[str]:
     """Made-up pages of random parts: an article, with or without a mark, among all kinds of surroundings.
 
+    Wrappers of the page, the article or its pieces may have the same names as surroundings.
     Only every second page has plain text beside a marked article: without the mark it could not be told apart.
     """
     rng = np.random.default_rng(seed)
-    hints, tags = sorted(AROUND), sorted(BOILERPLATE)
+    other, layout, hints, tags = sorted(OTHER), sorted(LAYOUT), sorted(AROUND), sorted(BOILERPLATE)
 
-    def text() -> str:
-        return "word " * int(rng.geometric(1 / rng.choice([2, 12, 60])))
+    def text(lengths: tuple[int, ...] = (2, 12, 60)) -> str:
+        return "word " * int(rng.geometric(1 / rng.choice(lengths)))
 
     def paragraphs() -> str:
         return "".join(f"<p>{text()}</p>" for _ in range(rng.integers(1, 9))) if rng.random() < 0.7 else text()
 
     def around() -> str:
-        inner = paragraphs() if rng.random() < 0.7 else f"<ul>{'<li><a>word</a>' * int(rng.integers(2, 9))}</ul>"
+        if rng.random() < 0.5:  # other content can be as long as an article
+            inner = paragraphs() if rng.random() < 0.7 else links()
+            return f'<div class="{rng.choice(other)} {BESIDE}">{inner}</div>'
+        inner = "".join([f"<h3>{text((2,))}</h3>", f"<p>{text((2, 12))}</p>", text((2, 12)), links()][k]
+                        for k in sorted(rng.choice(4, rng.integers(1, 4), replace=False)))
         tag = rng.choice(tags)
-        return f"<{tag}>{inner}</{tag}>" if rng.random() < 0.4 else f'<div class="{rng.choice(hints)}">{inner}</div>'
+        return (f'<{tag} class="{BESIDE}">{inner}</{tag}>' if rng.random() < 0.5
+                else f'<div class="{rng.choice(layout)} {BESIDE}">{inner}</div>')
+
+    def links() -> str:
+        return f"<ul>{'<li><a>word</a>' * int(rng.choice([4, 12, 40]))}</ul>"
+
+    def wrapped(inner: str, names: list[str], share: float) -> str:
+        return f'<div class="{rng.choice(names)}">{inner}</div>' if rng.random() < share else inner
 
     for i in range(n):
-        body = "".join(f"<h1>{text()}</h1>" * (rng.random() < 0.6) + paragraphs() + around() * (rng.random() < 0.2)
+        name, named = [rng.choice(layout)], float(rng.random() < 0.2)  # of the article's pieces
+        body = "".join(wrapped(f"<h1>{text()}</h1>", name, named) * (rng.random() < 0.6)
+                       + wrapped(paragraphs(), name, named) + around() * (rng.random() < 0.2)
                        for _ in range(rng.integers(1, 4)))
         mark = rng.choice(["<article>", "<main>", "<main><article>", "<div>", '<div id="content">', ""])
-        body = mark + body + "".join(f"</{t}>" for t in reversed(re.findall(r"<(\w+)", mark)))
+        body = mark + wrapped(body, layout, 0.2) + "".join(f"</{t}>" for t in reversed(re.findall(r"<(\w+)", mark)))
         parts = [around() for _ in range(rng.integers(0, 5))]
         if i % 2 and re.search("main|article", mark):  # unmarked text beside a marked article
-            parts += [f"<p>{text()}</p>", f"<div>{paragraphs()}</div>"]
-        parts.insert(int(rng.integers(0, len(parts) + 1)), body)
-        yield "".join(parts)
+            parts += [f'<p class="{BESIDE}">{text()}</p>', f'<div class="{BESIDE}">{paragraphs()}</div>']
+        parts.insert(int(rng.integers(0, len(parts) + 1)), wrapped(body, layout, 0.2))
+        yield wrapped("".join(parts), hints, 0.3)
 
 
 def train(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMPLE_PAGES) -> boosting.BoostedTrees:
@@ -231,7 +298,7 @@ def train(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMPLE_P
     sample = rows.where(F.expr(f"pmod(xxhash64(html), 1000000) < {share * 1_000_000}"))
     parts = [(np.reshape(r["x"], (-1, FEATURES)), np.array(r["y"])) for r in
              sample.mapInPandas(describe, "x array<double>, y array<double>").collect()]
-    parts += [labelled_elements(parse(page), i % 2 == 0) for i, page in enumerate(practice_pages(sample_pages))]
+    parts += [practice_elements(parse(page), i % 2 == 0) for i, page in enumerate(practice_pages(sample_pages))]
     return boosting.fit(np.concatenate([x for x, _ in parts]), np.concatenate([y for _, y in parts]))
 
 
