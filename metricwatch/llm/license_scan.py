@@ -10,6 +10,7 @@ line breaks, comment marks, punctuation and a few other words do no harm.
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -19,13 +20,14 @@ from operator import and_, or_
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.llm.tables import corpus_table
 
 COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+")
+VERSION = re.compile(r"v(?=\d)")
 
 
 class Notice(NamedTuple):
@@ -34,41 +36,138 @@ class Notice(NamedTuple):
     text: str
 
 
-# Usual wordings of license notices, with SPDX license names.
+MIT = """
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+    files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+    modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+    Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice
+    shall be included in all copies or substantial portions of the Software."""
+ISC = """
+    Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+    provided that the above copyright notice and this permission notice appear in all copies."""
+WARRANTY = """
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+    LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+    SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR
+    PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+    OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+BSD = """
+    Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution."""
+ADVERTISING = """
+    3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This
+    product includes software developed by the organization."""
+ENDORSE = """
+    Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+    derived from this software without specific prior written permission."""
+
+
+def _gnu(license: str, name: str, version: str) -> tuple[Notice, ...]:
+    """Notices by which a program refers to a GNU license."""
+    full = f"GNU {name} Public License"
+    naming = (*name.lower().split(), "public", *version.split("."))
+    terms = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+    later = f"""{terms} {full} as published by the Free Software Foundation, either version {version} of the License, or (at
+        your option) any later version."""
+    return (
+        Notice(license, ("gnu", *naming), f"This work is licensed under the {full}, version {version}."),
+        Notice(license, ("gnu", *naming), f"Licensed under the {full} v{version}"),
+        Notice(license, ("gnu", *naming), f"{terms} {full} version {version} as published by the Free Software Foundation."),
+        Notice(license, ("gnu", *naming), later),
+        Notice(license, ("redistribute", "gnu", *naming), f"""{later}
+            This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+            warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {full} for more details.
+            You should have received a copy of the {full} along with this program. If not, see
+            <https://www.gnu.org/licenses/>."""),
+    )
+
+
+def _creative_commons(kind: str, name: str) -> tuple[Notice, ...]:
+    license, full = f"CC-{kind}-4.0", f"Creative Commons {name} 4.0 International"
+    naming = ("commons", "creative", *name.lower().split("-"), "4")
+    return (
+        Notice(license, ("cc", *kind.lower().split("-"), "4"), f"Licensed under CC {kind} 4.0."),
+        Notice(license, naming, full),
+        Notice(license, naming, f"This work is licensed under a {full} License."),
+    )
+
+
+def _published(license: str, *naming: str) -> Notice:
+    """The full text of a license."""
+    return Notice(license, naming, pkgutil.get_data(__package__, f"licenses/{license}.txt").decode())
+
+
+# Usual wordings of license notices and full texts, with SPDX license names.
 NOTICES = (
     Notice("MIT", ("mit", "license"), "Released under the MIT License."),
-    Notice("MIT", ("sublicense", "permission"), """
-        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including
-        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
-        following conditions: The above copyright notice and this permission notice shall be included in all
-        copies or substantial portions of the Software."""),
-    Notice("ISC", ("hereby", "permission", "fee"), """
-        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    Notice("MIT", ("sublicense", "permission"), MIT),
+    Notice("MIT", ("sublicense", "permission"), MIT + """
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+        WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+        COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
+    Notice("ISC", ("hereby", "permission", "fee"), ISC),
+    Notice("ISC", ("hereby", "permission", "fee"), ISC + """
+        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+        IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+        INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+        ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+        THIS SOFTWARE."""),
     Notice("Apache-2.0", ("apache", "license", "2"), "Licensed under the Apache License, Version 2.0."),
     Notice("BSD-3-Clause", ("bsd", "3", "license"), "Released under the BSD 3-Clause License."),
     Notice("BSD-2-Clause", ("bsd", "2", "license"), "Released under the BSD 2-Clause License."),
-    Notice("GPL-3.0", ("gnu", "general", "public", "3"),
-           "This work is licensed under the GNU General Public License, version 3."),
-    Notice("GPL-2.0", ("gnu", "general", "public", "2"),
-           "This work is licensed under the GNU General Public License, version 2."),
-    Notice("LGPL-3.0", ("gnu", "lesser", "public", "3"),
-           "This work is licensed under the GNU Lesser General Public License, version 3."),
-    Notice("AGPL-3.0", ("gnu", "affero", "public", "3"),
-           "This work is licensed under the GNU Affero General Public License, version 3."),
+    Notice("BSD-2-Clause", ("reproduce", "redistribution"), BSD + WARRANTY),
+    Notice("BSD-3-Clause", ("endorse", "redistribution"), BSD + ENDORSE + WARRANTY),
+    Notice("BSD-4-Clause", ("endorse", "redistribution", "advertising"), BSD + ADVERTISING + ENDORSE + WARRANTY),
+    Notice("Apache-2.0", ("compliance", "apache", "2"), """
+        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+        License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+        "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+        specific language governing permissions and limitations under the License."""),
+    _published("Apache-2.0", "contributory", "apache"),
+    *_gnu("GPL-3.0", "General", "3"),
+    *_gnu("GPL-2.0", "General", "2"),
+    *_gnu("LGPL-3.0", "Lesser General", "3"),
+    *_gnu("LGPL-2.1", "Lesser General", "2.1"),
+    *_gnu("LGPL-2.0", "Library General", "2"),
+    *_gnu("AGPL-3.0", "Affero General", "3"),
+    _published("GPL-3.0", "erroneously", "gnu"),  # the Affero license has most of this text, but not this word
+    _published("GPL-2.0", "interactively", "gnu"),
+    _published("LGPL-3.0", "relinking", "gnu"),
+    _published("LGPL-2.1", "wherewithal", "gnu"),
+    Notice("AGPL-3.0", ("cooperation", "affero"), """
+        The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically
+        designed to ensure cooperation with the community in the case of network server software."""),
     Notice("MPL-2.0", ("mozilla", "public", "2"),
            "This work is subject to the terms of the Mozilla Public License, version 2.0."),
-    Notice("CC-BY-4.0", ("cc", "by", "4"), "Licensed under CC BY 4.0."),
-    Notice("CC-BY-SA-4.0", ("cc", "by", "sa", "4"), "Licensed under CC BY-SA 4.0."),
-    Notice("CC-BY-NC-4.0", ("cc", "by", "nc", "4"), "Licensed under CC BY-NC 4.0."),
-    Notice("CC-BY-ND-4.0", ("cc", "by", "nd", "4"), "Licensed under CC BY-ND 4.0."),
+    Notice("MPL-2.0", ("mozilla", "public", "2"),
+           "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    Notice("MPL-2.0", ("obtain", "mozilla", "public", "2"), """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    _published("MPL-2.0", "inaccuracies", "mozilla"),
+    *_creative_commons("BY", "Attribution"),
+    *_creative_commons("BY-SA", "Attribution-ShareAlike"),
+    *_creative_commons("BY-NC", "Attribution-NonCommercial"),
+    *_creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
 
 
+def _plain(word: str) -> str:
+    """A word as it is compared: in lower case, and a version number without its v."""
+    return VERSION.sub("", word.lower(), count=1) if word[0] in "vV" else word.lower()
+
+
 def words_of(text: str) -> list[str]:
-    return [w.lower() for w in WORD.findall(text)]
+    return [_plain(w) for w in WORD.findall(text)]
 
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -143,7 +242,7 @@ class Scanner:
     def _compare(self, text: str, at: int, notice: Notice, words: list[str]):
         here, room = words.index(notice.naming[0]), 2 + len(words) // 4  # room for words put in between
         near = _words_before(text, at, here + room) + _words_from(text, at, len(words) - here + room)
-        pairs = align([w.group().lower() for w in near], words)
+        pairs = align([_plain(w.group()) for w in near], words)
         found = len(pairs) / len(words)
         if found < self.coverage or not set(notice.naming) <= {words[j] for _, j in pairs}:
             return None
@@ -175,7 +274,14 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     theirs each time, and a notice that a text repeats is found each time.
     """
     lower = F.lower(F.col(text_col))
-    named = reduce(or_, [reduce(and_, [F.contains(lower, F.lit(w)) for w in n.naming]) for n in notices])
+    rest: dict[str, set[tuple[str, ...]]] = {}
+    for n in notices:
+        rest.setdefault(n.naming[0], set()).add(n.naming[1:])
+
+    def has(words: tuple[str, ...]) -> Column:
+        return reduce(and_, [F.contains(lower, F.lit(w)) for w in words], F.lit(True))
+
+    named = reduce(or_, [has((first,)) & reduce(or_, map(has, sorted(more))) for first, more in rest.items()])
     rows = docs.where(named).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     @F.pandas_udf("array<struct<license string, start long, length long, coverage double, notice string>>")

@@ -59,3 +59,45 @@ def test_gaps_are_aligned_again():
 def test_naming_words_must_be_in_the_text():
     with pytest.raises(ValueError):
         license_scan.Scanner((license_scan.Notice("X", ("absent",), "Some words"),), 0.8)
+
+
+PROGRAM = """This program is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU {} Public License as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version."""
+PUBLISHED = {
+    "GPL-3.0": PROGRAM.format(":", "General", ",", "3"),
+    "GPL-2.0": PROGRAM.format(";", "General", ";", "2"),
+    "LGPL-3.0": PROGRAM.format(":", "Lesser General", ",", "3"),
+    "LGPL-2.1": PROGRAM.format(";", "Lesser General", ";", "2.1"),
+    "AGPL-3.0": PROGRAM.format(":", "Affero General", ",", "3"),
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "Text is available under the Creative Commons Attribution-ShareAlike 4.0 International License",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED.  IN NO EVENT SHALL THE REGENTS OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF
+SUCH DAMAGE.""",
+}
+
+
+def test_published_wordings_are_found(spark):
+    assert scan(spark, *PUBLISHED.values()) == list(enumerate(PUBLISHED))
