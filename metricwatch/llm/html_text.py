@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.llm import boosting
-from metricwatch.llm.tables import corpus_table
+from metricwatch.llm.tables import corpus_table, distinct_sample
 
 SAMPLE_PAGES = 1000
 
@@ -289,15 +289,14 @@ def train(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMPLE_P
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            marked = [page for page in map(parse, batch["html"]) if MAIN & {*page.tag}]
-            found = [labelled_elements(page, i % 2 == 0) for i, page in enumerate(marked)]
+            marked = [(key, page) for key, page in zip(batch["key"], map(parse, batch["html"])) if MAIN & {*page.tag}]
+            found = [(key, *labelled_elements(page, key % 2 == 0)) for key, page in marked]
             if found:
-                yield pd.DataFrame({"x": [np.concatenate([x.ravel() for x, _ in found])],
-                                    "y": [np.concatenate([y for _, y in found])]})
+                yield pd.DataFrame([(key, x.ravel(), y) for key, x, y in found], columns=["key", "x", "y"])
 
-    sample = rows.where(F.expr(f"pmod(xxhash64(html), 1000000) < {share * 1_000_000}"))
-    parts = [(np.reshape(r["x"], (-1, FEATURES)), np.array(r["y"])) for r in
-             sample.mapInPandas(describe, "x array<double>, y array<double>").collect()]
+    sample = distinct_sample(rows, "html", F.lit(share)).withColumn("key", F.xxhash64("html"))
+    found = sample.mapInPandas(describe, "key long, x array<double>, y array<double>").collect()
+    parts = [(np.reshape(r["x"], (-1, FEATURES)), np.array(r["y"])) for r in sorted(found, key=lambda r: r["key"])]
     parts += [practice_elements(parse(page), i % 2 == 0) for i, page in enumerate(practice_pages(sample_pages))]
     return boosting.fit(np.concatenate([x for x, _ in parts]), np.concatenate([y for _, y in parts]))
 

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.llm.tables import corpus_table, run_folder, stored
+from metricwatch.llm.tables import corpus_table, distinct_sample, run_folder, stored
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -94,7 +94,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", t
         return LanguageModel([])
     share = F.create_map(*[F.lit(x) for lang in languages
                            for x in (lang, min(1.0, texts_per_language / sizes[lang]))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sample = distinct_sample(rows, "text", share[F.col("lang")])
     words = (sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("entry"))
              .where("entry != ''").groupBy("entry", "lang").agg(F.count("*").alias("n")))
     words = stored(words, run_folder(labelled.sparkSession, "language"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricwatch.sources import store
 
@@ -23,3 +24,8 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and read it back: later steps neither repeat its work nor depend on an executor's disk."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def distinct_sample(rows: DataFrame, text_col: str, share: Column) -> DataFrame:
+    """About ``share`` of the distinct rows, chosen by a hash of the text; a row with many copies counts once."""
+    return rows.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates()

@@ -34,3 +34,12 @@ def test_wrappers_named_like_surroundings_keep_their_text(spark, trees):
     found = table.select("id", html_text.main_text(spark, trees, F.col("html")).alias("text")).orderBy("id").collect()
     story = " ".join(["Title"] + ["Plain words of the story go on and on in this paragraph."] * 4)
     assert [r["text"] for r in found] == [story] * len(found)
+
+
+def test_copies_of_a_page_are_learned_from_once(spark, monkeypatch):
+    copies = [(f"<article>{STORY}</article>",)] * 50
+    sizes = []
+    monkeypatch.setattr(html_text.boosting, "fit", lambda x, y: sizes.append(len(x)))
+    for rows in (copies[:1], copies):
+        html_text.train(spark.createDataFrame(rows, "html string"), sample_pages=100)
+    assert sizes[0] == sizes[1]

@@ -12,3 +12,9 @@ def test_unknown_words_are_told_by_their_pieces(spark):
     asked = spark.createDataFrame([("zschtung",), ("zmento",), (None,), ("12",)], "text string")
     found = asked.select(language.predict(spark, model, F.col("text"))["lang"].alias("lang")).collect()
     assert [r["lang"] for r in found] == ["x", "y", "und", "und"]
+
+
+def test_copies_of_a_text_are_learned_from_once(spark):
+    """Words that a text has once are too rare to be kept as known words, however many copies it has."""
+    rows = [("seldom used", "x")] * 50 + [("often often", "x")]
+    assert set(language.train(spark.createDataFrame(rows, "text string, lang string")).words) == {"often"}
