@@ -17,9 +17,10 @@ from metricwatch.llm.tables import corpus_table, run_folder, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any text to name a language for."""
-    found = language.predict(spark, language.train(docs), F.col("text"))["lang"]
-    return docs.where(F.coalesce(found, F.lit("")) != language.UNDETERMINED)
+    """Drop documents whose language cannot be told: without a letter, or with nothing that the labelled ones have."""
+    model = language.train(docs)
+    found = language.predict(spark, model, F.col("text"))
+    return docs.where(found["known"] if model.languages else F.coalesce(found["lang"], F.lit("")) != language.UNDETERMINED)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

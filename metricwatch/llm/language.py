@@ -37,7 +37,8 @@ class LanguageModel:
     words: dict[str, np.ndarray] = field(default_factory=dict)
     grams: dict[int, dict[str, np.ndarray]] = field(default_factory=dict)
 
-    def word_score(self, word: str) -> np.ndarray:
+    def word_score(self, word: str) -> np.ndarray | None:
+        """Score of each language, None if no part of the word is known."""
         known = self.words.get(word)
         if known is not None:
             return known
@@ -47,22 +48,23 @@ class LanguageModel:
             found = [table[g] for i in range(len(padded) - n + 1) if (g := padded[i:i + n]) in table]
             if found:
                 return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+        return None
 
 
 class _Scores(dict):
-    """Row number of each word's scores, worked out when a word first comes up."""
+    """Row number of each word's scores, worked out when a word first comes up; the last column is 1 for known words."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
         self.model = model
-        self.table = np.zeros((1024, len(model.languages)))
+        self.table = np.zeros((1024, len(model.languages) + 1))
 
     def __missing__(self, word: str) -> int:
         row = len(self)
         if row == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = self.model.word_score(word)
+        found = self.model.word_score(word)
+        self.table[row] = 0 if found is None else [*found, 1]
         self[word] = row
         return row
 
@@ -115,15 +117,16 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", t
 
 
 def predict(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """Column (lang, score) for each text.
+    """Column (lang, score, known) for each text.
 
     A null text or one without letters gets ``und`` and score 0; with a model that
     learned no language, other texts get a null language and score 0.  The score
-    is the language's share of the likelihood, from 0 to 1.
+    is the language's share of the likelihood, from 0 to 1.  ``known`` tells whether
+    the model knows any word or n-gram of the text; if not, the language is a guess.
     """
     shared = spark.sparkContext.broadcast((model.languages, model.words, model.grams))
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, known boolean")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = LanguageModel(*shared.value)
         scores = _Scores(model)
@@ -132,15 +135,16 @@ def predict(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
             for text in texts:
                 words = WORDS.findall(text.lower()) if text else []
                 if not words or not model.languages:
-                    out.append((None if words else UNDETERMINED, 0.0))
+                    out.append((None if words else UNDETERMINED, 0.0, False))
                     continue
                 if len(scores) > REMEMBERED_WORDS:
                     scores = _Scores(model)
                 rows = np.fromiter(map(scores.__getitem__, words), dtype=np.int64, count=len(words))
-                total = scores.table[rows].sum(axis=0)
+                sums = scores.table[rows].sum(axis=0)
+                total, known = sums[:-1], bool(sums[-1] > 0)
                 best = int(total.argmax())
-                out.append((model.languages[best], 1.0 / float(np.exp(total - total[best]).sum())))
-            yield pd.DataFrame(out, columns=["lang", "score"])
+                out.append((model.languages[best], 1.0 / float(np.exp(total - total[best]).sum()), known))
+            yield pd.DataFrame(out, columns=["lang", "score", "known"])
 
     return identify(text)
 

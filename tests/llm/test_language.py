@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from metricwatch.llm import language
 
 
@@ -18,3 +19,11 @@ def test_copies_of_a_text_are_learned_from_once(spark):
     """Words that a text has once are too rare to be kept as known words, however many copies it has."""
     rows = [("seldom used", "x")] * 50 + [("often often", "x")]
     assert set(language.train(spark.createDataFrame(rows, "text string, lang string")).words) == {"often"}
+
+
+def test_texts_in_unknown_letters_are_dropped(spark):
+    rows = [(1, "some words", "x"), (2, "autres mots", "y"), (3, "слова", None), (4, "12", None), (5, "words", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2, 5]
+    unlabelled = docs.where("lang is null")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, unlabelled, "").collect()) == [3, 5]
