@@ -1,4 +1,4 @@
-"""Write small hand-made tables as Parquet files, as the jobs read them."""
+"""Find the data folders of the tests, and write small hand-made tables as Parquet files, as the jobs read them."""
 
 from __future__ import annotations
 
@@ -16,6 +16,11 @@ _ARROW = {
 }
 
 
+def dataset(name: str) -> str:
+    """Folder of one data size, inside the folder that TEST_DATA_DIR names."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def arrow_schema(spark_schema: T.StructType) -> pa.Schema:
     return pa.schema([(f.name, _ARROW[type(f.dataType)]) for f in spark_schema.fields])
 

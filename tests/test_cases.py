@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import tables
-from conftest import dataset
+from tables import dataset
 from metricwatch.functions.stats import r2
 from metricwatch.functions.text import escape_markdown, shortest_decimal
 from metricwatch.operators import rolling, seasonal

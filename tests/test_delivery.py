@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import dataset
+from tables import dataset
 from metricwatch.plans import checks, product, slices
 from metricwatch.sources import schemas, tables
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 import tables
-from conftest import dataset
+from tables import dataset
 from metricwatch.plans import product, replay, slices
 from metricwatch.sources import tables as sources
 

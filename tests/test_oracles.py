@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import dataset
+from tables import dataset
 from oracle import diff
 from metricwatch.plans import audit_sql, checks, points_sql, product, product_sql, quality, slices
 

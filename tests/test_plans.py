@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import dataset
+from tables import dataset
 from metricwatch.plans import product, replay, slices
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings as hsettings, strategies as st
 from pyspark.sql import functions as F
 
-from conftest import dataset
+from tables import dataset
 from metricwatch.operators import rolling
 from metricwatch.sources import tables as sources
 

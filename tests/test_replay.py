@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import dataset
+from tables import dataset
 from metricwatch.plans import product, replay
 
 D = dt.datetime

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 import tables
-from conftest import dataset
+from tables import dataset
 from metricwatch.operators import rollup
 from metricwatch.plans import incremental, slices, streams
 from metricwatch.sources import tables as sources
