@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -133,11 +134,12 @@ def committed_batches(spark: SparkSession, path: str, batch_id: str | None = Non
 
 
 def append_part(df: DataFrame, path: str, batch_id: str) -> None:
-    """Add ``df`` to the batch as a folder of its own; a batch that has a part gets no empty ones."""
-    parts = len(committed_batches(df.sparkSession, path, batch_id))
-    if parts == 0 or not df.isEmpty():
-        # Only a part that was never committed can be in the way.
-        df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}" + (f".{parts}" if parts else "")))
+    """Add ``df`` to the batch as a folder of its own; a batch that has a part gets no empty ones.
+
+    Every part has a name that no other start of the batch can pick, so none replaces another.
+    """
+    if not committed_batches(df.sparkSession, path, batch_id) or not df.isEmpty():
+        df.write.mode("errorifexists").parquet(os.path.join(path, f"batch={batch_id}.{uuid.uuid4().hex}"))
 
 
 def read_batches(spark: SparkSession, path: str, schema, batch_id: str | None = None) -> DataFrame | None:
