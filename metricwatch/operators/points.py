@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.functions.timefns import ntz
@@ -12,8 +12,8 @@ from metricwatch.functions.timefns import ntz
 POINT_KEY = ("slice", "metric", "bucket")
 
 
-def current_points(points: DataFrame) -> DataFrame:
-    """One row per (slice, metric, bucket): the report with the latest ``reported_at``.
+def current_points(points: DataFrame, *more: Column) -> DataFrame:
+    """One row per (slice, metric, bucket): the report with the latest ``reported_at``.  ``more``: further aggregates.
 
     Ties go to the larger value, a NULL ranking below every number and NaN
     counting as NULL.  ``max`` over a struct led by ``reported_at`` is a plain
@@ -21,8 +21,8 @@ def current_points(points: DataFrame) -> DataFrame:
     """
     clean = points.withColumn("value", F.nanvl(F.col("value"), F.lit(None).cast("double")))
     best = F.max(F.struct(F.col("reported_at"), F.col("value").isNotNull().alias("has"), F.col("value")))
-    return (clean.groupBy(*POINT_KEY).agg(best.alias("_b"))
-            .select(*POINT_KEY, F.col("_b.value").alias("value"), F.col("_b.reported_at").alias("reported_at")))
+    return (clean.groupBy(*POINT_KEY).agg(best.alias("_b"), *more)
+            .select("*", F.col("_b.value").alias("value"), F.col("_b.reported_at").alias("reported_at")).drop("_b"))
 
 
 def completeness(points: DataFrame, first_bucket: dt.datetime, last_bucket: dt.datetime,

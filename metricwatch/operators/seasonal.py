@@ -45,12 +45,16 @@ def slot_quartiles(history: DataFrame, keys: Sequence[str] = (), extra: Sequence
          .withColumn("slot", time_slot("bucket"))
          .groupBy(*keys, *extra, "metric", "slot")
          .agg(F.array_sort(F.collect_list("value")).alias("_v")))
-    stats = F.transform(F.array(F.col("_v")), lambda v: F.struct(
+    return quartiles_of(q, "_v").select(*keys, *extra, "metric", "slot", "n", "q1", "median", "q3", "iqr")
+
+
+def quartiles_of(rows: DataFrame, values: str) -> DataFrame:
+    """Replace the ascending array ``values`` of each row with its ``n, q1, median, q3, iqr``."""
+    stats = F.transform(F.array(F.col(values)), lambda v: F.struct(
         F.size(v).cast("long").alias("n"), quantile_of_sorted(v, 0.25).alias("q1"),
         quantile_of_sorted(v, 0.5).alias("median"), quantile_of_sorted(v, 0.75).alias("q3")))[0]
-    return (q.select(*keys, *extra, "metric", "slot", stats.alias("_s"))
-            .select(*keys, *extra, "metric", "slot", "_s.n", "_s.q1", "_s.median", "_s.q3",
-                    (F.col("_s.q3") - F.col("_s.q1")).alias("iqr")))
+    return (rows.withColumn("_s", stats).drop(values)
+            .select("*", "_s.*", (F.col("_s.q3") - F.col("_s.q1")).alias("iqr")).drop("_s"))
 
 
 def seasonal_band(quartiles: DataFrame, settings: MonitorSettings, keys: Sequence[str] = (),

@@ -112,3 +112,37 @@ SELECT alert_id,
        {_ESC.format(x="CAST(value AS VARCHAR)")} AS value_md,
        {_ESC.format(x="CAST(deviation_pct AS VARCHAR)")} AS deviation_md
   FROM alert_log"""
+
+INCIDENT_CONTRIBUTORS_SQL = """
+WITH events AS (
+    SELECT 'feed' AS log, time, user_id, post_id,
+           action = 'view' AND post_id IS NOT NULL AS is_view, action = 'like' AND post_id IS NOT NULL AS is_like
+    FROM feed_actions
+    UNION ALL
+    SELECT 'messages', time, user_id, NULL, false, false FROM message_actions WHERE user_id IS NOT NULL
+), counted AS (
+    SELECT i.incident_id, e.user_id, e.post_id, e.time >= i.started_at AND e.time < i.ended_at AS is_now,
+           e.time >= i.started_at - INTERVAL 1 DAY AND e.time < i.ended_at - INTERVAL 1 DAY AS is_before
+    FROM incidents i JOIN events e
+      ON e.log = 'feed' AND (i.metric = 'feed_users' OR i.metric = 'views' AND e.is_view
+                             OR i.metric IN ('likes', 'ctr') AND e.is_like)
+      OR e.log = 'messages' AND i.metric IN ('messages', 'msg_users')
+), moved AS (
+    SELECT incident_id, kind, id, count(*) FILTER (is_now) AS events, count(*) FILTER (is_before) AS events_prev
+    FROM (SELECT incident_id, 'account' AS kind, user_id AS id, is_now, is_before FROM counted
+          UNION ALL
+          SELECT incident_id, 'post', post_id, is_now, is_before FROM counted)
+    WHERE id IS NOT NULL
+    GROUP BY ALL
+), ranked AS (
+    SELECT *, events - events_prev AS change,
+           sum(events - events_prev) OVER (PARTITION BY incident_id, kind) AS total_change
+    FROM moved
+)
+SELECT incident_id, kind,
+       CAST(row_number() OVER (PARTITION BY incident_id, kind ORDER BY abs(change) DESC, id) AS INT) AS rank,
+       id, events, events_prev, change, CAST(total_change AS BIGINT) AS total_change
+FROM ranked
+WHERE change <> 0
+QUALIFY rank <= 10
+"""

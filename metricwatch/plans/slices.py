@@ -82,20 +82,15 @@ def alert_drilldown(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEF
 
 
 def metric_points_compact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the points into the stored current-value table (a new version per merge).
+    """Merge the points into the stored current-value table, day by day.
 
-    The stored table and the new reports are reduced together with the same
+    The stored days and the new reports are reduced together with the same
     rule, so later reports replace earlier ones and a replay changes nothing.
     """
-    root = root or store.dataset_root(spark, data_dir)
-    path = os.path.join(root, "metric_points_current")
-    incoming = tables.metric_points(spark, data_dir)
-    latest = store.latest_version(spark, path)
-    if latest is not None:
-        incoming = incoming.unionByName(spark.read.schema(schemas.METRIC_POINTS).parquet(latest))
-    merged = points.current_points(incoming)
-    target = store.write_version(merged, path)
-    return spark.read.schema(schemas.METRIC_POINTS).parquet(target)
+    path = os.path.join(root or store.dataset_root(spark, data_dir), "metric_points_current")
+    current = store.DayTable(spark, path, schemas.METRIC_POINTS)
+    current.merge(tables.metric_points(spark, data_dir), points.current_points)
+    return current.read()
 
 
 def metric_points_gaps(spark: SparkSession, data_dir: str, first_bucket: dt.datetime = SPAN_START,

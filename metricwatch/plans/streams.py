@@ -18,7 +18,7 @@ from metricwatch.operators import rollup as batch_rollup
 from metricwatch.plans import checks
 from metricwatch.sources import schemas, store, tables
 from metricwatch.streaming import alerts as stream_alerts
-from metricwatch.streaming import dedup, points, rollup
+from metricwatch.streaming import dedup, points, rollup, slices
 
 
 def _root(spark: SparkSession, data_dir: str, name: str, root: str | None) -> str:
@@ -143,3 +143,18 @@ def stream_seasonal_alerts(spark: SparkSession, data_dir: str, root: str | None
 def stream_rolling_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Anomalous streamed buckets under the rolling band of their preceding buckets."""
     return _alert_stream(spark, data_dir, "rolling", root)
+
+
+def stream_slice_alerts(spark: SparkSession, data_dir: str, root: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """Anomalous points of every slice, each judged when it is first reported with a value; known alerts are left out."""
+    settings = checks.require_valid_settings(spark, data_dir)
+    base, log_root = _root(spark, data_dir, "slice_alerts", root), root or store.dataset_root(spark, data_dir)
+
+    def append(candidates: DataFrame, batch_id: str) -> DataFrame:
+        return checks.append_alerts(spark, data_dir, candidates, batch_id, log_root)
+
+    writer = source_stream(spark, data_dir, "metric_points", max_files).writeStream.foreachBatch(
+        slices.slice_batch_writer(spark, settings, tables.alert_log(spark, data_dir), base, append))
+    _run_to_end(writer, os.path.join(base, "checkpoint"))
+    return slices.alert_table(spark, base)

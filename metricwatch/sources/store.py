@@ -12,6 +12,7 @@ a run:
   so a rerun replaces the partitions it touches and nothing else;
 * versioned tables get a new ``version-NNNNN`` folder per write; older versions
   stay readable;
+* tables kept by day (``DayTable``) rewrite only the days that a merge touches;
 * append-only tables get one folder per batch, named by a deterministic batch id.
   Committed folders never change: what a later run of the same batch adds goes to
   a further part of the batch.
@@ -19,11 +20,14 @@ a run:
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -45,7 +49,7 @@ def shared_root(spark: SparkSession) -> str:
 
 # Version of the folder layout below; a new layout gets new folders instead of
 # reading state (checkpoints, batches) written by another one.
-LAYOUT = "layout-4"
+LAYOUT = "layout-5"
 
 
 CATALOG = "catalog:"  # starts the name of a dataset that is a catalog database, not a folder
@@ -153,3 +157,43 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class DayTable:
+    """A table kept by the day of its ``bucket``: a merge reads and rewrites only the days that it touches.
+
+    A merge writes those days to a folder of its own, and then a new list that names the folder of every
+    day.  The list has one small row for each day.
+    """
+
+    LIST = "day date, folder string, batch bigint"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def _listed(self) -> list:
+        latest = latest_version(self.spark, os.path.join(self.path, "days"))
+        return self.spark.read.schema(self.LIST).parquet(latest).collect() if latest else []
+
+    def last_batch(self) -> int:
+        """Number of the last batch merged; -1 before the first."""
+        return max((row["batch"] for row in self._listed()), default=-1)
+
+    def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
+        """The table's rows, or those of some days."""
+        folders = [os.path.join(self.path, "data", row["folder"], f"day={row['day']}")
+                   for row in self._listed() if days is None or row["day"] in days]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def merge(self, new: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch: int = 0) -> None:
+        """Put ``reduce`` of the new rows and the stored ones in the place of the days that ``new`` has."""
+        days = {row["day"] for row in new.select(F.to_date("bucket").alias("day")).distinct().collect()}
+        merged = reduce(new.unionByName(self.read(days))).withColumn("day", F.to_date("bucket"))
+        folder = uuid.uuid4().hex
+        merged.repartition("day", F.pmod(F.xxhash64(*merged.columns), F.lit(8))).write.partitionBy("day").parquet(
+            os.path.join(self.path, "data", folder))
+        listed = [(row["day"], row["folder"], batch) for row in self._listed() if row["day"] not in days]
+        write_version(self.spark.createDataFrame(listed + [(day, folder, batch) for day in days], self.LIST).coalesce(1),
+                      os.path.join(self.path, "days"))

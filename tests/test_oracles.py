@@ -4,7 +4,7 @@ import pytest
 
 from tables import dataset
 from oracle import diff
-from metricwatch.plans import audit_sql, checks, points_sql, product, product_sql, quality, slices
+from metricwatch.plans import audit_sql, checks, incidents, points_sql, product, product_sql, quality, slices
 
 PURE = {
     "feed_metrics_today": (product.feed_metrics_today, product_sql.FEED_METRICS_TODAY_SQL),
@@ -32,6 +32,7 @@ PURE = {
     "alert_resend_audit": (checks.alert_resend_audit, audit_sql.ALERT_RESEND_AUDIT_SQL),
     "alert_volume_by_destination": (checks.alert_volume_by_destination, audit_sql.ALERT_VOLUME_BY_DESTINATION_SQL),
     "escaped_alert_fields": (checks.escaped_alert_fields, audit_sql.ESCAPED_ALERT_FIELDS_SQL),
+    "incident_contributors": (incidents.incident_contributors, audit_sql.INCIDENT_CONTRIBUTORS_SQL),
     "alert_delivery_lag": (checks.alert_delivery_lag, audit_sql.ALERT_DELIVERY_LAG_SQL),
     "settings_validation": (checks.settings_validation, audit_sql.SETTINGS_VALIDATION_SQL),
     "duplicate_event_audit": (quality.duplicate_event_audit, audit_sql.DUPLICATE_EVENT_AUDIT_SQL),
