@@ -27,8 +27,16 @@ MESSAGE_COLUMNS = ("msg_users", "messages")
 
 def in_time_range(events: DataFrame, lo: dt.datetime | None, hi: dt.datetime | None,
                   time_col: str = "time") -> DataFrame:
-    """Rows with ``lo <= time <= hi`` (both ends inclusive); pushed down to the scan."""
+    """Rows with ``lo <= time <= hi`` (both ends inclusive); pushed down to the scan.
+
+    Of a log that is stored by day, only the folders of these days are opened.
+    """
     out = events.where(F.col(time_col).isNotNull())
+    if "event_date" in events.columns and time_col == "time":
+        if lo is not None:
+            out = out.where(F.col("event_date") >= F.lit(lo.date()))
+        if hi is not None:
+            out = out.where(F.col("event_date") <= F.lit(hi.date()))
     if lo is not None:
         out = out.where(F.col(time_col) >= ntz(lo))
     if hi is not None:

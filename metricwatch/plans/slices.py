@@ -10,12 +10,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.config import (BUCKET_SECONDS, DAY_SECONDS, DEFAULT_AS_OF, ROLLING_SPAN_SECONDS,
-                                SEASONAL_SPAN_SECONDS, MonitorSettings)
-from metricwatch.functions.timefns import ntz, plus_seconds
+from metricwatch.config import (BUCKET_SECONDS, DAY_SECONDS, DEFAULT_AS_OF, FEED_METRICS, MESSAGE_METRICS,
+                                ROLLING_SPAN_SECONDS, SEASONAL_SPAN_SECONDS, MonitorSettings)
+from metricwatch.functions.timefns import bucket_start, ntz, plus_seconds
 from metricwatch.operators import alerts, points, rolling, rollup, seasonal
 from metricwatch.plans import checks, product
 from metricwatch.sources import schemas, store, tables
@@ -33,11 +33,30 @@ def _series(spark: SparkSession, data_dir: str, lo: dt.datetime, as_of: dt.datet
     return store.cut_lineage(points.current_points(pts).select("slice", "metric", "bucket", "value"))
 
 
-def _sliced(events: DataFrame) -> DataFrame:
-    """Each event once for every slice that it belongs to."""
-    country, os_name = (F.nullif(F.lower(F.trim(c)), F.lit("")) for c in ("country", "os"))
-    names = F.array(F.lit("all"), country, os_name, F.concat(country, F.lit("/"), os_name))
-    return events.withColumn("slice", F.explode(F.array_distinct(F.array_compact(names))))
+def _of_slices(events: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    """slice, bucket, users and ``counts`` of the whole product, each country, each OS and each country/OS.
+
+    The events are counted per user, country and OS first; only these counts are repeated for the
+    slices that they belong to.
+    """
+    country, os_name = (F.nullif(F.lower(F.trim(c)), F.lit("")).alias(c) for c in ("country", "os"))
+    per_user = (events.where("time IS NOT NULL")
+                .groupBy(country, os_name, bucket_start("time", BUCKET_SECONDS).alias("bucket"), "user_id")
+                .agg(*[F.count_if(c).alias(n) for n, c in counts.items()]))
+    names = F.array(F.lit("all"), F.col("country"), F.col("os"), F.concat("country", F.lit("/"), "os"))
+    sliced = per_user.select(F.explode(F.array_distinct(F.array_compact(names))).alias("slice"), "bucket", "user_id", *counts)
+    sums = [F.sum(n).alias(n) for n in counts]
+    return (sliced.groupBy("slice", "bucket", "user_id").agg(*sums)
+            .groupBy("slice", "bucket").agg(F.count("user_id").alias("users"), *sums))
+
+
+def _slice_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The six metrics of every slice as one long series."""
+    post = F.col("post_id").isNotNull()
+    of_feed = _of_slices(feed, {"views": (F.col("action") == "view") & post, "likes": (F.col("action") == "like") & post})
+    of_feed = of_feed.withColumnRenamed("users", "feed_users").withColumn("ctr", rollup.ctr_of(F.col("likes"), F.col("views")))
+    of_messages = _of_slices(messages, {"messages": F.col("user_id").isNotNull()}).withColumnRenamed("users", "msg_users")
+    return (rollup.to_long(of_feed, FEED_METRICS, KEYS).unionByName(rollup.to_long(of_messages, MESSAGE_METRICS, KEYS)))
 
 
 def slice_points_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -46,8 +65,7 @@ def slice_points_build(spark: SparkSession, data_dir: str, root: str | None = No
     They are stored, by day, as the ``metric_points`` table of the folder ``<root>/slice_points``,
     which the slice checks take as ``points_dir``; a rerun replaces the days it finds.
     """
-    series = rollup.product_series(_sliced(tables.feed_actions(spark, data_dir)),
-                                   _sliced(tables.message_actions(spark, data_dir)), None, None, keys=KEYS)
+    series = _slice_series(tables.feed_actions(spark, data_dir), tables.message_actions(spark, data_dir))
     folder = os.path.join(root or store.dataset_root(spark, data_dir), "slice_points")
     reported = series.withColumn("reported_at", plus_seconds("bucket", BUCKET_SECONDS))
     store.write_partitioned(reported.withColumn("day", F.to_date("bucket")).repartition("day", "metric"),
@@ -68,8 +86,7 @@ def alert_drilldown(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEF
     due = F.lit(False)
     for start in sorted({b for r in found for b in (r["at"], r["at"] - day)}):
         due = due | ((F.col("time") >= ntz(start)) & (F.col("time") < ntz(start + dt.timedelta(seconds=BUCKET_SECONDS))))
-    series = rollup.product_series(_sliced(tables.feed_actions(spark, data_dir).where(due)),
-                                   _sliced(tables.message_actions(spark, data_dir).where(due)), None, None, keys=KEYS)
+    series = _slice_series(tables.feed_actions(spark, data_dir).where(due), tables.message_actions(spark, data_dir).where(due))
     before = plus_seconds("at", -DAY_SECONDS)
     none = F.when(F.col("metric") != "ctr", F.lit(0.0))
     return (series.join(F.broadcast(alerting), "metric").where((F.col("bucket") == F.col("at")) | (F.col("bucket") == before))

@@ -28,8 +28,12 @@ def _root(spark: SparkSession, data_dir: str, name: str, root: str | None) -> st
 def source_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream of the table ``name`` in ``folder`` with its declared schema.
 
-    The table is a folder of part files, or one or more files whose names start with its name.
+    The table is a folder of part files, or one or more files whose names start with its name;
+    in ``catalog:<database>`` it is a table of the catalog.
     """
+    if store.in_catalog(folder):
+        reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+        return tables.with_declared_types(reader.table(tables.catalog_name(folder, name)), name)
     reader = spark.readStream.schema(schemas.BY_NAME[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -51,7 +55,8 @@ def _dedup(spark: SparkSession, data_dir: str, name: str, root: str | None, max_
     writer = source_stream(spark, data_dir, name, max_files).writeStream.foreachBatch(
         dedup.dedup_batch_writer(out, schema))
     _run_to_end(writer, os.path.join(base, "checkpoint"))
-    return spark.read.schema(schema).parquet(out)
+    store.make_folder(spark, out)
+    return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
 
 
 def stream_feed_dedup(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -14,10 +14,24 @@ from metricwatch.config import MonitorSettings
 from metricwatch.sources import schemas, store
 
 
+# Event logs may be stored in a folder for each day of ``time``, as the ingestion jobs write them.
+DAY_COLUMN = "event_date"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def catalog_name(data_dir: str, name: str) -> str:
+    return f"{data_dir.removeprefix(store.CATALOG)}.{name}"
+
+
+def with_declared_types(found: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a table, and the day that its folders are named for, if there is one."""
+    day = [DAY_COLUMN] if DAY_COLUMN in found.columns else []
+    return found.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.BY_NAME[name]], *day)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet`` with the declared schema of ``name``.
 
@@ -25,8 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     column types the jobs rely on; filters and projections still push down.
     """
     if store.in_catalog(data_dir):
-        found = spark.read.table(f"{data_dir.removeprefix(store.CATALOG)}.{name}")
-        return found.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.BY_NAME[name]])
+        return with_declared_types(spark.read.table(catalog_name(data_dir, name)), name)
     return spark.read.schema(schemas.BY_NAME[name]).parquet(table_path(data_dir, name))
 
 

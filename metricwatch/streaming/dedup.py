@@ -9,7 +9,8 @@ same folder) resolves that rule with plain aggregates and joins:
 
 1. exact repeats collapse to one row per (event, arrival time), map-side;
 2. each event is joined (NULL-safe, on every column) to the arrival time of its
-   last kept copy from earlier batches, read from the kept table;
+   last kept copy from earlier batches, read from the days of the kept table that
+   the window reaches back to, however many batches there were before;
 3. the kept copies of the batch are found link by link: the earliest arrival
    after the previous kept copy's window is kept, and so on.  Each link is a
    ``min`` aggregate, so even one event copied a huge number of times folds
@@ -19,23 +20,26 @@ same folder) resolves that rule with plain aggregates and joins:
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.functions.timefns import plus_seconds
+from metricwatch.functions.timefns import ntz, plus_seconds
 from metricwatch.operators.joins import join_keys
 from metricwatch.sources import store
 
 
-def _kept_before(spark: SparkSession, out: str, batch_id: int, schema, earliest) -> DataFrame | None:
-    dirs = [os.path.join(out, d) for d in store.list_dirs(spark, out)
-            if d.startswith("batch=") and int(d.split("=")[1]) < batch_id
-            and store.committed(spark, os.path.join(out, d))]
+def _kept_before(spark: SparkSession, out: str, batch_id: int, schema, earliest: dt.datetime) -> DataFrame | None:
+    """Copies kept by earlier batches that arrived at ``earliest`` or later; older days are not opened."""
+    days = [os.path.join(out, d) for d in store.list_dirs(spark, out)
+            if d.startswith("arrived=") and d.removeprefix("arrived=") >= str(earliest.date())]
+    dirs = [os.path.join(day, d) for day in days for d in store.list_dirs(spark, day)
+            if d.startswith("batch=") and int(d.removeprefix("batch=")) < batch_id]
     if not dirs:
         return None
-    return spark.read.schema(schema).parquet(*dirs).where(F.col("ingested_at") >= earliest)
+    return spark.read.schema(schema).parquet(*dirs).where(F.col("ingested_at") >= ntz(earliest))
 
 
 def kept_copies(rows: DataFrame, previous: DataFrame | None, window_seconds: int):
@@ -70,7 +74,7 @@ def kept_copies(rows: DataFrame, previous: DataFrame | None, window_seconds: int
 
 
 def dedup_batch_writer(out: str, schema, window_seconds: int = 86_400):
-    """The ``foreachBatch`` function writing each batch's kept rows to ``out/batch=<id>``."""
+    """The ``foreachBatch`` function writing each batch's kept rows below ``out``, by day of arrival and batch."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -78,12 +82,13 @@ def dedup_batch_writer(out: str, schema, window_seconds: int = 86_400):
         earliest = rows.agg(F.min("ingested_at").alias("m")).collect()[0]["m"]
         previous = None
         if earliest is not None:
-            previous = _kept_before(spark, out, batch_id, schema,
-                                    F.lit(earliest).cast("timestamp_ntz") - F.expr(
-                                        f"INTERVAL {window_seconds} SECONDS"))
+            previous = _kept_before(spark, out, batch_id, schema, earliest - dt.timedelta(seconds=window_seconds))
         kept, held = kept_copies(rows, previous, window_seconds)
-        kept.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
-        for df in held:
-            df.unpersist()
+        try:
+            store.write_partitioned(kept.withColumn("arrived", F.to_date("ingested_at")).withColumn("batch", F.lit(batch_id)),
+                                    out, ["arrived", "batch"])
+        finally:
+            for df in held:
+                df.unpersist()
 
     return process

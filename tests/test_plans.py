@@ -1,9 +1,11 @@
 """Physical plans: filters reach the scan, no Python in batch jobs, windows are partitioned."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tables import dataset
-from metricwatch.plans import product, replay, slices
+from metricwatch.plans import product, quality, replay, slices
+from metricwatch.sources import tables as sources
 
 
 def _plan(df) -> str:
@@ -37,3 +39,21 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
                     product_sql.FEED_METRICS_BY_COUNTRY_SQL) == []
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_a_log_stored_by_day_is_read_for_the_days_needed(spark, tmp_path, root):
+    folder = str(tmp_path / "by-day")
+    for name, ingest in (("feed_actions", quality.feed_ingest), ("message_actions", quality.message_ingest)):
+        ingest(spark, dataset("sf0.001"), root).write.partitionBy("event_date").parquet(f"{folder}/{name}.parquet")
+    for job in (product.feed_metrics_today, product.feed_metrics_history, product.message_metrics_today):
+        found = job(spark, folder)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "event_date" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
+        days = {f.partition("event_date=")[2][:10] for f in found.inputFiles()}
+        assert "" not in days and found.count() > 0
+
+
+def test_slices_repeat_counts_not_events(spark):
+    built = slices._of_slices(sources.feed_actions(spark, dataset("sf0.001")), {"views": F.col("action") == "view"})
+    plan = built._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == 1 and "Aggregate" in plan.partition("Generate")[2]

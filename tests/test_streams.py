@@ -11,6 +11,7 @@ from tables import dataset
 from metricwatch.operators import rollup
 from metricwatch.plans import incremental, slices, streams
 from metricwatch.sources import tables as sources
+from metricwatch.streaming import dedup
 
 D = dt.datetime
 
@@ -127,3 +128,24 @@ def test_approximate_users_stay_close(spark, root):
         err = approx.join(exact, "bucket").select((F.abs(F.col(col) - F.col("x")) / F.col("x")).alias("e"))
         worst, share = err.agg(F.max("e"), F.avg((F.col("e") <= 0.05).cast("double"))).collect()[0]
         assert worst <= 0.15 and share >= 0.95
+
+
+def test_streams_read_tables_of_the_catalog(spark, root, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS streamed LOCATION '{tmp_path / 'streamed'}'")
+    for name in ("feed_actions", "metric_points"):
+        sources.read_table(spark, dataset("sf0.001"), name).write.saveAsTable(f"streamed.{name}", format="parquet")
+    for job in (streams.stream_feed_metrics, streams.stream_points_upsert):
+        found = job(spark, "catalog:streamed", root=root)
+        assert sorted(found.collect(), key=str) == sorted(job(spark, dataset("sf0.001"), root=root + "-files").collect(), key=str)
+    spark.sql("DROP DATABASE streamed CASCADE")
+
+
+def test_dedup_opens_only_the_days_within_the_window(spark, tmp_path):
+    out = str(tmp_path / "clean")
+    schema = sources.schemas.FEED_ACTIONS
+    write = dedup.dedup_batch_writer(out, schema)
+    for day in range(3, 9):
+        row = dict(user_id=day, post_id=1, action="view", time=D(2025, 3, day), ingested_at=D(2025, 3, day, 12))
+        write(spark.createDataFrame([tuple(row.get(f) for f in schema.fieldNames())], schema), day)
+    files = dedup._kept_before(spark, out, 9, schema, D(2025, 3, 7, 12)).inputFiles()
+    assert {f.partition("arrived=")[2][:10] for f in files} == {"2025-03-07", "2025-03-08"}
