@@ -34,17 +34,22 @@ from metricwatch.llm.tables import corpus_table, distinct_sample
 
 SAMPLE_PAGES = 1000
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
+# Comments, tags and declarations.  A quote opens a value only right after "="; elsewhere it is an ordinary character.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
+    |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)
+    |<[!?/][^>]*+(?:>|\Z)""", re.S | re.X)
 ATTRIBUTE = re.compile(r"""(class|id|role|aria-label|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose content is not text of the page.
 OPAQUE = {"script", "style", "template", "noscript", "svg", "iframe", "object", "canvas", "title", "textarea", "select",
-          "math", "audio", "video"}
+          "annotation", "annotation-xml", "audio", "video"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
-          "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
+          "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
+          "math", "menclose", "mfrac", "mi", "mn", "mo", "mover", "mpadded", "mroot", "mrow", "ms", "mspace", "msqrt",
+          "mstyle", "msub", "msubsup", "msup", "mtext", "munder", "munderover", "semantics"}
 TEXTUAL = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption", "dd", "dt"}
 MAIN = {"article", "main"}
 BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "button", "dialog", "fieldset"}
@@ -158,18 +163,28 @@ class Page:
 
 
 def parse(source: str) -> Page:
-    """Elements and text of a page; unclosed, misplaced and unknown tags are accepted."""
+    """Elements and text of a page; unclosed, misplaced and unknown tags are accepted.
+
+    The time grows with the length of the page only, however its tags are nested.
+    """
     page, stack, at, block, links = Page(), [("html", 0)], 0, 0, 0
+    open_at: dict[str, list[int]] = {}  # where each tag stands in the stack
+    unclosed: set[str] = set()  # opaque elements without an end tag in the rest of the page
 
     def say(text: str) -> None:
         if text:
             page.pieces.append((stack[-1][1], block, html.unescape(text), links > 0))
 
+    def innermost(tags: set[str]) -> int:
+        return max((open_at[tag][-1] for tag in tags if open_at.get(tag)), default=0)
+
     def close(depth: int) -> None:
         nonlocal block, links
         for tag, _ in stack[depth:]:
             links -= tag == "a"
             block += tag not in INLINE
+        for tag, _ in reversed(stack[depth:]):
+            open_at[tag].pop()
         del stack[depth:]
 
     while found := MARKUP.search(source, at):
@@ -179,34 +194,30 @@ def parse(source: str) -> Page:
             continue
         tag = found[2].lower()
         if found[1]:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), 0)
-            if depth:
+            if depth := innermost({tag}):
                 close(depth)
             continue
         if tag in OPAQUE:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
+            end = None if tag in unclosed else re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
+            if end is None:
+                unclosed.add(tag)
             at = end.end() if end else len(source) if tag in ("script", "style", "textarea", "title") else at
             continue
         if tag in VOID:
             say(" " if tag in ("br", "hr", "img") else "")
             continue
-        if tag in INLINE:
-            words = _attribute_words(found[3]) if found[3] else set()
-            own = bool(words & AROUND)
-        else:
-            words, own = _attribute_words(found[3]) if found[3] else set(), True
+        words = _attribute_words(found[3]) if found[3] else set()
+        own = tag not in INLINE or bool(words & AROUND)
+        if tag not in INLINE:
             ended, limit = ENDS.get(tag, ({"p"}, {"table", "button"}))
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] in ended:
-                    close(depth)
-                    break
-                if stack[depth][0] in limit:
-                    break
+            if (depth := innermost(ended)) > innermost(limit):
+                close(depth)
             block += 1
         if own:
             page.parent.append(stack[-1][1])
             page.tag.append(tag)
             page.words.append(words)
+        open_at.setdefault(tag, []).append(len(stack))
         stack.append((tag, len(page.parent) - 1 if own else stack[-1][1]))
         links += tag == "a"
     say(source[at:])
