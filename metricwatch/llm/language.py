@@ -6,9 +6,10 @@ in for it, and if none is known, the next shorter ones, down to single letters.
 A text gets the language with the largest sum over its words.
 
 Training counts words over at most ``texts_per_language`` labelled texts of each
-language (chosen by a hash of the text) and keeps the ``max_words`` and, for each
-length, ``max_grams`` most frequent entries, so the model's size does not depend
-on the corpus.  Prediction reads every text whole.
+language (chosen by a hash of the text).  Of these it keeps, for each language, the
+``max_words`` and, for each length, ``max_grams`` most frequent entries, with their counts
+in all languages.  The model's size does not depend on the corpus, and a language with few
+texts keeps its words beside one with many.  Prediction reads every text whole.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from metricwatch.llm.tables import corpus_table, distinct_sample, run_folder, stored
 
@@ -84,7 +86,7 @@ def _frequencies(counts: list, languages: list[str]) -> dict[str, np.ndarray]:
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_per_language: int = 4000,
-          max_words: int = 50_000, max_grams: int = 20_000) -> LanguageModel:
+          max_words: int = 15_000, max_grams: int = 6_000) -> LanguageModel:
     """Fit a model on labelled texts; rows without text or language are left out.
 
     An input without any labelled text gives a model without languages.
@@ -102,8 +104,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", t
     words = stored(words, run_folder(labelled.sparkSession, "language"))
 
     def most_frequent(counts: DataFrame, limit: int) -> dict[str, np.ndarray]:
-        top = counts.orderBy(F.desc("n"), "entry", "lang").limit(limit)
-        return _frequencies([(r["entry"], r["lang"], r["n"]) for r in top.collect()], languages)
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "entry"))
+        kept = counts.withColumn("place", place).where(F.col("place") <= limit).select("entry").distinct()
+        return _frequencies(counts.join(kept, "entry").select("entry", "lang", "n").collect(), languages)
 
     padded = F.concat(F.lit(" "), "entry", F.lit(" "))
     grams = {}

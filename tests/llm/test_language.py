@@ -27,3 +27,14 @@ def test_texts_in_unknown_letters_are_dropped(spark):
     assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2, 5]
     unlabelled = docs.where("lang is null")
     assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, unlabelled, "").collect()) == [3, 5]
+
+
+def test_a_language_with_few_texts_keeps_its_words(spark, words):
+    """20 texts beside 4,000 of another language whose words are all more frequent."""
+    rows = [(" ".join(words(60, i, 500)).translate({48 + d: 97 + d for d in range(10)}), "large") for i in range(4000)]
+    rows += [(f"pikku sana{'abcdefghij'[i % 10]} pikku talo", "small") for i in range(20)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), max_words=50, max_grams=50)
+    assert "pikku" in model.words and len(model.words) <= 100
+    asked = spark.createDataFrame([("pikku talo",), ("sanaa",), (rows[0][0],)], "text string")
+    found = asked.select(language.predict(spark, model, F.col("text"))["lang"].alias("lang")).collect()
+    assert [r["lang"] for r in found] == ["small", "small", "large"]
