@@ -44,23 +44,40 @@ def test_incremental_rollup_counts_once_after_a_stop_and_takes_later_rows(spark,
     cuts = [START + dt.timedelta(minutes=15 * i) for i in range(1, 4)]
     wanted = views(checks.feed_bucket_rollup(spark, data, str(tmp_path / "whole")))
 
-    real = incremental._commit
+    real = incremental._merge
 
     def stopped(*args):
         real(*args)
         raise RuntimeError("stopped before the run's progress was recorded")
 
-    monkeypatch.setattr(incremental, "_commit", stopped)
+    monkeypatch.setattr(incremental, "_merge", stopped)
     with pytest.raises(RuntimeError):
         incremental.incremental_bucket_rollup(spark, data, cuts[:1], root)
-    monkeypatch.setattr(incremental, "_commit", real)
-    assert views(incremental.incremental_bucket_rollup(spark, data, cuts, root, runs_per_commit=1)) == wanted
+    monkeypatch.setattr(incremental, "_merge", real)
+    assert views(incremental.incremental_bucket_rollup(spark, data, cuts, root, runs_at_once=1)) == wanted
 
     write_feed(spark, data, feed_rows(range(40)) + feed_rows([3], delay=600))
     later = views(incremental.incremental_bucket_rollup(spark, data, cuts + [START + dt.timedelta(days=1)], root))
     assert later[START] == wanted[START] + 1 and sum(later.values()) == 41
 
 
+def test_runs_done_together_leave_what_each_leaves_alone(spark, tmp_path):
+    data = str(tmp_path / "data")
+    # Made-up views of nine users, some of them days late, and one that arrives just at a cutoff.
+    rows = [(m % 9, 1, "view", START + dt.timedelta(minutes=m % 50), START + dt.timedelta(minutes=m * 3)) for m in range(200)]
+    write_feed(spark, data, rows)
+    cuts = [START + dt.timedelta(minutes=15 * i) for i in range(1, 40)] + [START + dt.timedelta(days=2)]
+    written = []
+    for at_once in (1, 672):
+        root = str(tmp_path / f"store-{at_once}")
+        incremental.incremental_bucket_rollup(spark, data, cuts, root, at_once)
+        base = root + "/incremental_feed"
+        progress = incremental._read(spark, base, "progress", incremental.PROGRESS)
+        buckets = incremental._read(spark, base, "buckets", incremental.BUCKETS)
+        written.append((sorted(progress.select("sequence", "cutoff").collect()), sorted(buckets.drop("pass").collect())))
+    assert len(written[0][0]) == len(cuts) and written[0] == written[1]
+
+
 def test_sent_alerts_never_change(spark, tmp_path, root):
     data = str(tmp_path)
     spark.createDataFrame([], schemas.ALERT_LOG).write.parquet(f"{data}/alert_log.parquet")

@@ -83,10 +83,11 @@ def test_stream_points_upsert_any_order(spark, tmp_path, root):
 def test_incremental_rollup_survives_a_restart(spark, root):
     folder = dataset("sf0.001")
     cuts = incremental.default_cutoffs(spark, folder)
-    incremental.incremental_bucket_rollup(spark, folder, cutoffs=cuts[:500], root=root, runs_per_commit=250)
-    got = incremental.incremental_bucket_rollup(spark, folder, cutoffs=cuts, root=root, runs_per_commit=300)
+    incremental.incremental_bucket_rollup(spark, folder, cutoffs=cuts[:500], root=root, runs_at_once=250)
+    got = incremental.incremental_bucket_rollup(spark, folder, cutoffs=cuts, root=root, runs_at_once=300)
     want = rollup.feed_rollup(sources.feed_actions(spark, folder))
     assert sorted(got.collect()) == sorted(want.collect())
+    assert incremental._progress(spark, root + "/incremental_feed").count() == len(cuts)
 
 
 def _streamed_series(spark, folder, root):
