@@ -1,11 +1,12 @@
 """Byte-pair encoding of whole texts in independent fragments, and decoding.
 
 No merge can cross a pair of neighbouring bytes that occurs inside no token of the
-vocabulary, so such a pair marks a certain cut.  In byte-level vocabularies these
-are above all the pairs of a word's last byte and a space, where the tokenizer's
-own word splitting also ends a piece; texts are cut there, each fragment is
-encoded on its own, and the ids are concatenated.  Repeated fragments are encoded
-once.  The ids equal those of encoding the whole text.
+vocabulary, so such a pair marks a certain cut, wherever the tokenizer's own word
+splitting gives the same pieces on both sides.  In byte-level vocabularies these are above
+all the pairs of a word's last byte and a space.  Texts are cut there first; fragments that
+are still long, as in scripts without spaces, are cut at all other such pairs.  Each
+fragment is encoded on its own, and the ids are concatenated.  Repeated fragments are
+encoded once.  The ids equal those of encoding the whole text.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from metricwatch.llm.tables import corpus_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Fragments a task remembers before it starts afresh.
 REMEMBERED_FRAGMENTS = 150_000
+# Fragments with more characters are cut further.
+LONG_FRAGMENT = 32
 
 _SPACE_AFTER_BLANK = re.compile(r"(?:\A|\s) ")
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -42,6 +45,16 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def joined_pairs(pieces: list[bytes]) -> np.ndarray:
+    """For every two bytes, whether some token holds them side by side."""
+    held = np.frombuffer(b"".join(pieces), np.uint8)
+    token = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+    inside = token[1:] == token[:-1]
+    joined = np.zeros((256, 256), bool)
+    joined[held[:-1][inside], held[1:][inside]] = True
+    return joined
+
+
 class FragmentCodec:
     """Encoder and decoder for one byte-level tokenizer, given as the text of its JSON file."""
 
@@ -64,8 +77,20 @@ class FragmentCodec:
         # after which texts are never cut.
         self.cuts_at_spaces = all(piece[:i].decode("utf-8", "replace")[-1].isspace()
                                   for piece in self.pieces for i in range(1, len(piece)) if piece[i] == 0x20)
+        self.joined = joined_pairs(self.pieces)
         self.first, self.later = _Encoded(self, ""), _Encoded(self, " ")
 
+    def cut(self, fragment: str) -> list[str]:
+        """``fragment`` in parts, cut at every pair of bytes that no token holds.
+
+        After a blank and before an apostrophe the word splitting looks further than the pair, so they are no cuts.
+        """
+        data = np.frombuffer(fragment.encode(), np.uint8)
+        starts = np.flatnonzero(data & 0xC0 != 0x80)
+        free = np.flatnonzero(~self.joined[data[starts[1:] - 1], data[starts[1:]]]) + 1
+        cuts = [0, *(i for i in free.tolist() if fragment[i] != "'" and not fragment[i - 1].isspace()), len(fragment)]
+        return [fragment[i:j] for i, j in zip(cuts, cuts[1:])]
+
     def encode(self, text: str) -> bytes:
         """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
         if len(self.first) + len(self.later) > REMEMBERED_FRAGMENTS:
@@ -95,7 +120,9 @@ class _Encoded(dict):
         self.codec, self.lead = codec, lead
 
     def __missing__(self, fragment: str) -> bytes:
-        ids = self.codec.tokenizer.encode(self.lead + fragment, add_special_tokens=False).ids
+        text = self.lead + fragment
+        parts = self.codec.cut(text) if len(text) > LONG_FRAGMENT else [text]
+        ids = [i for part in parts for i in self.codec.tokenizer.encode(part, add_special_tokens=False).ids]
         self[fragment] = found = np.array(ids, dtype="<u4").tobytes()
         return found
 

@@ -35,3 +35,15 @@ def test_broken_ids_and_other_tokenizers():
     assert codec.decode(np.array([10**6, *codec.tokenizer.encode("ok").ids], "<u4").tobytes()) == "ok"
     with pytest.raises(ValueError):
         bpe.FragmentCodec('{"normalizer": {"type": "Lowercase"}, "pre_tokenizer": {"type": "ByteLevel"}}')
+
+
+def test_texts_without_spaces_are_cut_where_no_token_joins_two_bytes():
+    spec = bpe.read_tokenizer()
+    codec, whole = bpe.FragmentCodec(spec), Tokenizer.from_str(spec)
+    assert len(codec.cut("漢字かな交じり文" * 20)) > 20 and "".join(codec.cut("漢字かな交じり文" * 20)) == "漢字かな交じり文" * 20
+    # Made-up strings of signs that the word splitting treats in different ways.
+    signs = "aQzé漢字\u3000\u00a0'sretll!?<|>0979\n\t\r\x1f\x85\U0001f600ЖЩ\u0301" + " "
+    rng = random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choices(signs, k=rng.randrange(33, 120)))
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
