@@ -4,8 +4,8 @@ The stream carries the buckets that the rollup streams emit.  Each micro-batch
 judges its buckets against the bucket tables themselves (history is kept in
 tables, not in stream state): a bucket ``b`` is judged as a check at
 ``e = b + 15 min`` would judge it.  Alerts go to the alert log as one batch
-folder named by the stream batch id, compared against the log without that
-folder, so a replayed batch rewrites the same alerts and adds none.
+folder named by the stream batch id, without what the log already has,
+so a replayed batch adds none.
 """
 
 from __future__ import annotations
