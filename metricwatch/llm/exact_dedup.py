@@ -1,22 +1,24 @@
 """Exact de-duplication with an extendible-hash index kept in shared files.
 
-Every distinct text (white space runs count as one space) has one entry in the
-index: its 64-bit hash key, its digest, the smallest id that has it and the
-number of rows.  Entries are made by grouping on key and whole text, which
-compares bytes, so texts whose keys collide stay separate entries of one chain;
-copies are folded before the shuffle, so a text that fills a third of the table
-costs no task more than others.
-
-The directory starts with one bucket and doubles: a bucket that holds more than
-``bucket_rows`` entries splits on the next bit of the key, others stay.  Each
-bucket is a range of keys, and one task writes it, sorted by key.  Lookups join on
-key and digest.  Everything runs as DataFrame operations.
+White space runs count as one space.  The index has a 64-bit hash key for every text
+and, under each key, the chain of the texts that have it.  Its directory starts with
+one bucket and doubles: a bucket with more than ``bucket_rows`` keys splits on the next
+bit of the key, others stay.  A bucket is thus a range of keys; one task owns it and
+writes it, sorted by key.
+
+A text is sent to the bucket that the directory names for its key, where it joins the
+chain unless the chain has a text of the same bytes.  Each task first does so with the
+texts that it reads, so a text that fills a third of the table travels once per task.
+If a chain ends up with one text, all rows with its key have that text, and lookups
+need the key alone.  Longer chains keep their texts, and lookups compare bytes.
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +34,14 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
 
 
-def directory(entries: DataFrame, bucket_rows: int = BUCKET_ROWS) -> tuple[DataFrame, int]:
-    """Directory (cell, bucket, local_depth) of the index, and its global depth.
+def directory(keys: DataFrame, bucket_rows: int = BUCKET_ROWS) -> tuple[DataFrame, int]:
+    """Directory (cell, bucket, local_depth) of an index over ``keys``, which may repeat, and its global depth.
 
     A cell is the first ``depth`` bits of a key; a bucket is named by its first cell.
     """
-    total = entries.count()
     # Keys are spread evenly; four more bits leave room for the fullest buckets.
-    depth = max(0, math.ceil(math.log2(max(1, total / bucket_rows)))) + 4
-    cells = entries.groupBy(cell_of(F.col("key"), depth).alias("cell")).agg(F.count("*").alias("n"))
+    depth = max(0, math.ceil(math.log2(max(1, keys.count() / bucket_rows)))) + 4
+    cells = keys.distinct().groupBy(cell_of(F.col("key"), depth).alias("cell")).agg(F.count("*").alias("n"))
     doublings = (cells.select("cell", "n", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("local_depth"))
                  .withColumn("prefix", F.expr(f"shiftright(cell, {depth} - local_depth)")))
     fitting = (doublings.groupBy("local_depth", "prefix").agg(F.sum("n").alias("load"))
@@ -55,36 +56,49 @@ def cell_of(key: Column, depth: int) -> Column:
     return F.shiftrightunsigned(key, 64 - depth)
 
 
-def build_index(docs: DataFrame, id_col: str, text_col: str, path: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Write the index of all texts under ``path``: bucket, key, digest, keep_id, group_size."""
-    texts = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("body"))
-    entries = (texts.groupBy(F.xxhash64("body").alias("key"), "body")
-               .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-               .select("key", F.sha2("body", 256).alias("digest"), "keep_id", "group_size"))
-    entries = stored(entries, os.path.join(path, "entries"))
-    cells, depth = directory(entries, bucket_rows)
-    owned = (entries.withColumn("cell", cell_of(F.col("key"), depth)).join(cells, "cell")
-             .select("bucket", "key", "digest", "keep_id", "group_size"))
-    return stored(owned.repartition("bucket").sortWithinPartitions("bucket", "key"), os.path.join(path, "buckets"))
+def build_index(texts: DataFrame, keys: DataFrame, path: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Write the index of ``texts`` (id, key, body) under ``path``; ``keys`` has the same keys, without the texts.
 
-
-def look_up(docs: DataFrame, id_col: str, text_col: str, index: DataFrame) -> DataFrame:
-    """Index entry of every row: id, keep_id, group_size, kept, text_sha256.
-
-    Rows that repeat the kept id as well are all marked as kept.
+    One row per key: bucket, key, digests of the texts in its chain, the smallest id and the number
+    of rows, and the texts themselves if there are several.
+    """
+    cells, depth = directory(keys, bucket_rows)
+    cells = stored(cells, os.path.join(path, "directory"))
+    chains = (texts.withColumn("cell", cell_of(F.col("key"), depth)).join(cells, "cell").groupBy("bucket", "key")
+              .agg(F.collect_set("body").alias("chain"), F.min("id").alias("first_id"), F.count("*").alias("rows")))
+    entries = chains.select("bucket", "key", F.transform("chain", lambda body: F.sha2(body, 256)).alias("digests"),
+                            "first_id", "rows", F.when(F.size("chain") > 1, F.col("chain")).alias("bodies"))
+    return stored(entries.repartition("bucket").sortWithinPartitions("bucket", "key"), os.path.join(path, "buckets"))
+
+
+def look_up(texts: DataFrame, keys: DataFrame, index: DataFrame, path: str) -> DataFrame:
+    """For every row of ``keys`` (id, key): id, keep_id, group_size and text_sha256 of its text."""
+    alone = index.where("bodies IS NULL").select(
+        "key", F.col("first_id").alias("keep_id"), F.col("rows").alias("group_size"),
+        F.col("digests")[0].alias("text_sha256"))
+    # Hardly any key has two texts.  As a table of its own their list is small, and if it is empty no text is read again.
+    shared = stored(index.where("bodies IS NOT NULL").select("key", F.explode("bodies").alias("body")),
+                    os.path.join(path, "shared-keys"))
+    compared = stored(texts.join(shared, ["key", "body"]).select("id", F.sha2("body", 256).alias("text_sha256")),
+                      os.path.join(path, "compared"))
+    groups = compared.groupBy("text_sha256").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    columns = ["id", "keep_id", "group_size", "text_sha256"]
+    return keys.join(alone, "key").select(columns).unionAll(compared.join(groups, "text_sha256").select(columns))
+
+
+def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_rows: int = BUCKET_ROWS,
+                 hash_key: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+    """For every row, which row of the same text stays (the smallest id); empty and null texts are equal.
+
+    Returns id, keep_id, group_size, kept, text_sha256.  Rows that repeat the kept id as well are all
+    marked as kept.
     """
-    body = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("body"))
-    probes = body.select("id", F.xxhash64("body").alias("key"), F.sha2("body", 256).alias("digest"))
-    found = probes.join(index.select("key", "digest", "keep_id", "group_size"), ["key", "digest"])
-    return found.select("id", "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"),
-                        F.col("digest").alias("text_sha256"))
-
-
-def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """For every row, which row of the same text stays (the smallest id); empty and null texts are equal."""
     path = run_folder(docs.sparkSession, "exact-copies")
-    return look_up(docs, id_col, text_col, build_index(docs, id_col, text_col, path, bucket_rows))
+    texts = (docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("body"))
+             .withColumn("key", hash_key(F.col("body"))))
+    keys = stored(texts.select("id", "key"), os.path.join(path, "keys"))
+    found = look_up(texts, keys, build_index(texts, keys.select("key"), path, bucket_rows), path)
+    return found.select("id", "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

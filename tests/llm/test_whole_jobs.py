@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from metricwatch.llm import exact_dedup, mixing, neighbours, warc
 
@@ -44,6 +45,28 @@ def test_full_buckets_split_and_change_nothing(spark, words):
     assert wide == narrow and sum(r["kept"] for r in wide) == 300
 
 
+def test_texts_with_the_same_hash_key_stay_apart(spark, words):
+    """A poor hash gives every key a chain of many texts, of which only those with equal bytes are copies."""
+    texts = [" ".join(words(3, i % 90)) for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = exact_dedup.exact_copies(docs, hash_key=lambda body: F.crc32(body) % 5 * 2 ** 60).collect()
+    assert {r["id"]: r["keep_id"] for r in found} == {i: texts.index(t) for i, t in enumerate(texts)}
+    assert {r["id"]: r["group_size"] for r in found} == {i: texts.count(t) for i, t in enumerate(texts)}
+    assert len(found) == len(texts)
+
+
+def test_texts_are_found_through_the_buckets_that_own_them(spark, words, tmp_path):
+    texts = spark.createDataFrame([(i, " ".join(words(3, i))) for i in range(400)], "id long, body string")
+    texts = texts.withColumn("key", F.xxhash64("body"))
+    index = exact_dedup.build_index(texts, texts.select("key"), str(tmp_path), bucket_rows=50)
+    cells, depth = exact_dedup.directory(texts.select("key"), 50)
+    buckets = {r["cell"]: r["bucket"] for r in cells.collect()}
+    rows = index.collect()
+    assert len(rows) == 400 and len({r["bucket"] for r in rows}) >= 8
+    assert all(buckets[(r["key"] % 2 ** 64) >> (64 - depth)] == r["bucket"] for r in rows)
+    assert max(Counter(r["bucket"] for r in rows).values()) <= 50
+
+
 def test_mix_reaches_its_targets_and_repeats(spark, stored, words):
     docs = [(i, " ".join(words(20 + i % 9, i)), "en", "abc"[min(2, i % 10)]) for i in range(600)]
     docs += [(1000, None, "en", "a"), (1001, " \n", "en", None), (1002, "one word two", "en", None)]
