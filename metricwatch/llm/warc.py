@@ -168,13 +168,13 @@ def with_revisits(pages: DataFrame, shortest: int = SHORTEST_REVISIT) -> DataFra
     Payloads under ``shortest`` bytes are never revisits; a null html is an empty payload.
     """
     html = F.coalesce("html", F.lit(""))
-    rows = pages.select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("digest"),
-                        F.octet_length(html).alias("bytes"))
-    repeated = (rows.where(F.col("bytes") >= shortest).groupBy("digest", "bytes")
-                .agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1"))
-    return (rows.join(repeated, ["digest", "bytes"], "left")
-            .select("page_id", "url", "html", F.when(F.col("latest") != F.col("page_id"), F.col("latest"))
-                    .alias("refers_to")))
+    pages = pages.select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("digest"))
+    # Only digests are grouped: a payload that many pages share stays where it is read.
+    digests = pages.where(F.octet_length(html) >= shortest).select("page_id", "digest")
+    latest = (digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
+              .where("n > 1").drop("n"))
+    revisits = digests.join(latest, "digest").where("page_id != refers_to").distinct()
+    return pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
