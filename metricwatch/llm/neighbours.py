@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from metricwatch.llm.tables import corpus_table, run_folder, stored
 
 SHARD_ROWS = 16_384
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 1024         # vectors searched at once
+QUERIES_A_COPY = 16_384    # queries that share one copy of a shard: about as much data as the shard itself
 LINKS = 16       # links a new node makes; as many more come back from later nodes
 BUILD_BEAM = 48
 SEARCH_BEAM = 72
@@ -129,6 +130,13 @@ class Graph:
         return out_value, out_nodes
 
 
+def _lifted(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1 whose distances order as the inner products of ``vectors`` with any query."""
+    norms = np.einsum("ij,ij->i", vectors, vectors)
+    rest = np.sqrt(np.maximum(0, norms.max() - norms))
+    return (np.hstack([vectors, rest[:, None]]) / np.sqrt(norms.max())).astype(np.float32)
+
+
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Rows (id, vector) that can be compared: no null, zero or non-finite vector, and the most common length."""
     vector = F.col(vector_col).cast("array<double>")
@@ -149,19 +157,16 @@ def build_index(rows: DataFrame, path: str, shard_rows: int = SHARD_ROWS) -> tup
         shuffled = np.random.default_rng(0).permutation(len(vectors))  # any order will do but a sorted one
         vectors, node = vectors[shuffled], np.argsort(shuffled)[node.ravel()]
         by_node = np.argsort(node, kind="stable")
-        norms = np.einsum("ij,ij->i", vectors, vectors)
-        rest = np.sqrt(np.maximum(0, norms.max() - norms))
-        unit = (np.hstack([vectors, rest[:, None]]) / np.sqrt(norms.max())).astype(np.float32)
-        layers = Graph.build(unit).layers
+        layers = Graph.build(_lifted(vectors)).layers
         return pd.DataFrame({"shard": [part["shard"].iloc[0]], "ids": [part["id"].to_numpy()[by_node]],
                              "counts": [np.bincount(node, minlength=len(vectors))], "vectors": [vectors.ravel()],
-                             "unit": [unit.ravel()], "sizes": [np.array([len(x) for x in layers])],
+                             "sizes": [np.array([len(x) for x in layers])],
                              "links": [np.concatenate([x.ravel() for x in layers])]})
 
     sharded = rows.withColumn("shard", F.expr(f"pmod(xxhash64(id), {shards}L)"))
     index = sharded.groupBy("shard").applyInPandas(
-        build, "shard long, ids array<long>, counts array<long>, vectors array<double>, unit array<float>, "
-               "sizes array<long>, links array<int>")
+        build, "shard long, ids array<long>, counts array<long>, vectors array<double>, sizes array<long>, "
+               "links array<int>")
     return stored(index, path), shards
 
 
@@ -176,20 +181,21 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "ve
     rows = usable_vectors(table, id_col, vector_col)
     index, shards = build_index(rows, os.path.join(folder, "index"), shard_rows)
     asked = usable_vectors(queries, id_col, vector_col)
-    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
+    blocks = max(1, -(-asked.count() // QUERIES_A_COPY))
 
     def search(part: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         if part.empty or shard.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
         s = shard.iloc[0]
         vectors = s["vectors"].reshape(len(s["counts"]), -1)
-        unit = s["unit"].reshape(len(vectors), -1)
         ends = np.cumsum(s["sizes"] * 2 * LINKS)
         layers = [x.reshape(-1, 2 * LINKS) for x in np.split(s["links"], ends[:-1])]
         starts = np.cumsum(s["counts"]) - s["counts"]
         q = np.stack(part["vector"])
         scaled = np.hstack([q / np.linalg.norm(q, axis=1, keepdims=True), np.zeros((len(q), 1))]).astype(np.float32)
-        _, nodes = Graph(unit, layers).search(scaled, max(SEARCH_BEAM, 2 * k))
+        graph = Graph(_lifted(vectors), layers)
+        nodes = np.concatenate([graph.search(scaled[i:i + QUERY_BLOCK], max(SEARCH_BEAM, 2 * k))[1]
+                                for i in range(0, len(scaled), QUERY_BLOCK)])
         out = []
         for query_id, vector, found in zip(part["id"], q, nodes, strict=True):
             found = found[found >= 0]
