@@ -162,23 +162,25 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return found.withColumn("refers_to", F.expr("nullif(refers_to, '')").cast("long"))
 
 
-def with_revisits(pages: DataFrame, shortest: int = SHORTEST_REVISIT) -> DataFrame:
+def with_revisits(pages: DataFrame, path: str, shortest: int = SHORTEST_REVISIT) -> DataFrame:
     """``pages`` (page_id, url, html) with refers_to: the largest page_id of the same payload, null for that page.
 
     Payloads under ``shortest`` bytes are never revisits; a null html is an empty payload.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("digest"))
-    # Only digests are grouped: a payload that many pages share stays where it is read.
+    # Only digests are grouped.  As a table of its own, under ``path``, the list of revisits has a known size:
+    # while it is small, pages are archived where they are read, and beyond that they are dealt by page_id.
     digests = pages.where(F.octet_length(html) >= shortest).select("page_id", "digest")
     latest = (digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    revisits = digests.join(latest, "digest").where("page_id != refers_to").distinct()
+    revisits = stored(digests.join(latest, "digest").where("page_id != refers_to").distinct(), path)
     return pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and list the records read back."""
-    pages = with_revisits(corpus_table(spark, data_dir, "pages"))
-    return read_archives(write_archives(pages, run_folder(spark, "archives"))).select(
+    folder = run_folder(spark, "archives")
+    pages = with_revisits(corpus_table(spark, data_dir, "pages"), f"{folder}/revisits")
+    return read_archives(write_archives(pages, folder)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
