@@ -5,17 +5,16 @@ first copy is kept; a later copy is dropped when it arrives at most ``window``
 after the kept copy, and kept (as a new event) when it arrives later.
 
 Each micro-batch (``foreachBatch``, keyed by batch id so a replay rewrites the
-same folder) resolves that rule with plain aggregates and joins:
-
-1. exact repeats collapse to one row per (event, arrival time), map-side;
-2. each event is joined (NULL-safe, on every column) to the arrival time of its
-   last kept copy from earlier batches, read from the days of the kept table that
-   the window reaches back to, however many batches there were before;
-3. the kept copies of the batch are found link by link: the earliest arrival
-   after the previous kept copy's window is kept, and so on.  Each link is a
-   ``min`` aggregate, so even one event copied a huge number of times folds
-   map-side; the number of links is bounded by how many windows one batch
-   spans (usually one).
+same folder) resolves that rule with plain aggregates:
+
+1. the batch and the kept copies of earlier batches, read from the days of the kept
+   table that the window reaches back to, are grouped by event once.  Each event needs
+   its first and last arrival and its last kept copy, so even one event copied a huge
+   number of times folds map-side;
+2. nearly always that settles the event: its first copy is kept, or none.  Only events
+   whose copies arrive over more than one window are looked at again, link by link:
+   the earliest arrival after the previous kept copy's window is kept, and so on.  The
+   number of links is bounded by how many windows one batch spans.
 """
 
 from __future__ import annotations
@@ -49,28 +48,29 @@ def kept_copies(rows: DataFrame, previous: DataFrame | None, window_seconds: int
     """
     columns = rows.columns
     body = [c for c in columns if c != "ingested_at"]
-    arrivals = rows.groupBy(*columns).agg(F.lit(1).alias("_one")).drop("_one")
+    arrived, known = F.col("ingested_at"), F.col("_known")
+    both = rows.withColumn("_known", F.lit(False))
     if previous is not None:
-        last = previous.groupBy(*body).agg(F.max("ingested_at").alias("_last"))
-        arrivals = join_keys(arrivals, last, body, "left", null_safe=body)
-    else:
-        arrivals = arrivals.withColumn("_last", F.lit(None).cast("timestamp_ntz"))
-    # The loop's inputs live only for this micro-batch (which Spark can replay):
-    # they are persisted while it runs and released by the caller afterwards.
-    pending = arrivals.where(F.col("_last").isNull()
-                             | (F.col("ingested_at") > plus_seconds("_last", window_seconds))).drop("_last")
-    held = [pending.persist()]
-    kept = None
-    while not pending.isEmpty():
-        first = pending.groupBy(*body).agg(F.min("ingested_at").alias("_first")).persist()
-        held.append(first)
-        link = first.select(*body, F.col("_first").alias("ingested_at"))
-        kept = link if kept is None else kept.unionByName(link)
-        nxt = join_keys(pending, first, body, "inner", null_safe=body)
-        pending = nxt.where(F.col("ingested_at") > plus_seconds("_first", window_seconds)).drop("_first").persist()
-        held.append(pending)
-    out = rows.limit(0) if kept is None else kept.select(*columns)
-    return out, held
+        both = both.unionByName(previous.select(*columns, F.lit(True).alias("_known")))
+    open_at = lambda arrival, kept: kept.isNull() | (arrival > plus_seconds(kept, window_seconds))
+    events = both.groupBy(*body).agg(F.max(F.when(known, arrived)).alias("_last"), F.min(F.when(~known, arrived)).alias("_first"),
+                                     F.max(F.when(~known, arrived)).alias("_newest"))
+    keeps_first = F.col("_first").isNotNull() & open_at(F.col("_first"), F.col("_last"))
+    # These live only for this micro-batch (which Spark can replay): they are persisted
+    # while it runs and released by the caller afterwards.
+    events = events.select(*body, F.when(keeps_first, F.col("_first")).alias("_link"),
+                           F.when(keeps_first, F.col("_first")).otherwise(F.col("_last")).alias("_last"), "_newest").persist()
+    held = [events]
+    kept = events.where("_link IS NOT NULL").select(*body, F.col("_link").alias("ingested_at"))
+    later = events.where(open_at(F.col("_newest"), F.col("_last"))).select(*body, "_last")
+    pending = rows
+    while not later.isEmpty():
+        pending = join_keys(pending, later, body, "inner", null_safe=body).where(open_at(arrived, F.col("_last"))).select(*columns).persist()
+        link = pending.groupBy(*body).agg(F.min("ingested_at").alias("_last"), F.max("ingested_at").alias("_newest")).persist()
+        held += [pending, link]
+        kept = kept.unionByName(link.select(*body, F.col("_last").alias("ingested_at")))
+        later = link.where(open_at(F.col("_newest"), F.col("_last"))).select(*body, "_last")
+    return kept.select(*columns), held
 
 
 def dedup_batch_writer(out: str, schema, window_seconds: int = 86_400):

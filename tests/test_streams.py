@@ -150,3 +150,12 @@ def test_dedup_opens_only_the_days_within_the_window(spark, tmp_path):
         write(spark.createDataFrame([tuple(row.get(f) for f in schema.fieldNames())], schema), day)
     files = dedup._kept_before(spark, out, 9, schema, D(2025, 3, 7, 12)).inputFiles()
     assert {f.partition("arrived=")[2][:10] for f in files} == {"2025-03-07", "2025-03-08"}
+
+
+def test_events_without_late_copies_are_grouped_once(spark):
+    events = sources.feed_actions(spark, dataset("sf0.001"))
+    kept, held = dedup.kept_copies(events, events.limit(10), 86_400)
+    plan = held[0]._jdf.queryExecution().analyzed().toString() + kept._jdf.queryExecution().analyzed().toString()
+    for df in held:
+        df.unpersist()
+    assert len(held) == 1 and "Join" not in plan
