@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 import tables
 from tables import dataset
+from metricwatch.functions.stats import quantile_of_sorted
 from metricwatch.plans import bands, checks, slices, streams
 from metricwatch.sources import tables as sources
+from metricwatch.streaming.slices import quantile_of_rows
 
 NAMES = ("slice", "metric", "bucket", "value", "lower", "upper", "deviation_pct")
 
@@ -122,3 +124,14 @@ def test_slice_alerts_judge_each_point_at_its_first_value(spark, tmp_path):
         sent = log.groupBy("slice", "metric", "bucket").count()
         assert sent.join(found, ["slice", "metric", "bucket"], "left_semi").where("count != 1").count() == 0
         assert sent.join(found, ["slice", "metric", "bucket"], "left_semi").count() == len(got)
+
+
+def test_quartiles_in_bulk_equal_those_of_columns(spark):
+    random = np.random.default_rng(5)
+    rows = [sorted((random.random(n) * 10 ** random.integers(0, 9)).round(random.integers(0, 9)).tolist())
+            for n in random.integers(1, 10, 2000)]
+    filled = np.array([row + [np.nan] * (9 - len(row)) for row in rows])
+    columns = spark.createDataFrame([(i, row) for i, row in enumerate(rows)], "i int, v array<double>").select(
+        "i", *[quantile_of_sorted("v", p).alias(f"q{i}") for i, p in enumerate((0.25, 0.75))]).orderBy("i").collect()
+    for i, p in enumerate((0.25, 0.75)):
+        assert quantile_of_rows(filled, p).tolist() == [row[f"q{i}"] for row in columns]
