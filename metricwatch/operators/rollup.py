@@ -23,6 +23,7 @@ from metricwatch.functions.timefns import bucket_start, ntz, plus_seconds
 
 FEED_COLUMNS = ("feed_users", "views", "likes", "ctr")
 MESSAGE_COLUMNS = ("msg_users", "messages")
+ROWS_A_TASK = 400_000
 
 
 def in_time_range(events: DataFrame, lo: dt.datetime | None, hi: dt.datetime | None,
@@ -44,6 +45,15 @@ def in_time_range(events: DataFrame, lo: dt.datetime | None, hi: dt.datetime | N
     return out
 
 
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` by ``keys`` in as many partitions as keep each near ``ROWS_A_TASK`` rows.
+
+    Grouping by these keys, or by more than these, then needs no further shuffle, and the memory
+    of a task doesn't grow with the table.
+    """
+    return rows.repartition(1 + rows.count() // ROWS_A_TASK, *keys)
+
+
 def ctr_of(likes: Column, views: Column) -> Column:
     """Likes per hundred views, two places; NULL when there are no views."""
     return r2(F.try_divide(likes * 100, views.cast("double")))

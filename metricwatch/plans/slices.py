@@ -36,13 +36,14 @@ def _series(spark: SparkSession, data_dir: str, lo: dt.datetime, as_of: dt.datet
 def _of_slices(events: DataFrame, counts: dict[str, Column]) -> DataFrame:
     """slice, bucket, users and ``counts`` of the whole product, each country, each OS and each country/OS.
 
-    The events are counted per user, country and OS first; only these counts are repeated for the
-    slices that they belong to.
+    The events of a user and bucket are brought together once and counted per country and OS; only
+    these counts are repeated for the slices that they belong to.
     """
     country, os_name = (F.nullif(F.lower(F.trim(c)), F.lit("")).alias(c) for c in ("country", "os"))
-    per_user = (events.where("time IS NOT NULL")
-                .groupBy(country, os_name, bucket_start("time", BUCKET_SECONDS).alias("bucket"), "user_id")
-                .agg(*[F.count_if(c).alias(n) for n, c in counts.items()]))
+    marked = events.where("time IS NOT NULL").select(
+        country, os_name, bucket_start("time", BUCKET_SECONDS).alias("bucket"), "user_id", *[c.alias(n) for n, c in counts.items()])
+    per_user = (rollup.dealt_out(marked, "bucket", "user_id").groupBy("country", "os", "bucket", "user_id")
+                .agg(*[F.count_if(n).alias(n) for n in counts]))
     names = F.array(F.lit("all"), F.col("country"), F.col("os"), F.concat("country", F.lit("/"), "os"))
     sliced = per_user.select(F.explode(F.array_distinct(F.array_compact(names))).alias("slice"), "bucket", "user_id", *counts)
     sums = [F.sum(n).alias(n) for n in counts]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tables import dataset
+from metricwatch.operators import rollup
 from metricwatch.plans import product, quality, replay, slices
 from metricwatch.sources import tables as sources
 
@@ -57,3 +58,11 @@ def test_slices_repeat_counts_not_events(spark):
     built = slices._of_slices(sources.feed_actions(spark, dataset("sf0.001")), {"views": F.col("action") == "view"})
     plan = built._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Generate") == 1 and "Aggregate" in plan.partition("Generate")[2]
+
+
+def test_slices_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(rollup, "ROWS_A_TASK", 500)
+    events = sources.feed_actions(spark, dataset("sf0.001")).where("time IS NOT NULL")
+    built = slices._of_slices(events, {"views": F.col("action") == "view"})
+    plan = built._jdf.queryExecution().optimizedPlan().toString()
+    assert f", {1 + events.count() // 500}" in plan.partition("RepartitionByExpression")[2].partition("\n")[0]
