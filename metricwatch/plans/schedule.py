@@ -101,8 +101,9 @@ class Schedule:
         since_first = epoch_micros("ingested_at") - epoch_micros(ntz(self.first))
         run = F.greatest(F.lit(0), F.ceil(since_first / (self.every * 1_000_000))).cast("long")
         events = self._arrived(after, last).withColumn("bucket", bucket_start("time", BUCKET_SECONDS))
-        parts = (events.groupBy("log", "bucket", (F.col("time") >= plus_seconds("bucket", self.cut)).alias("tail"),
-                                "user_id", run.alias("run"))
+        events = events.select("log", "bucket", (F.col("time") >= plus_seconds("bucket", self.cut)).alias("tail"),
+                               "user_id", run.alias("run"), "is_first", "is_second")
+        parts = (rollup.dealt_out(events, "bucket", "user_id").groupBy("log", "bucket", "tail", "user_id", "run")
                  .agg(F.count("*").alias("rows"), F.count_if("is_first").alias("first"),
                       F.count_if("is_second").alias("second")))
         store.write_partitioned(parts.withColumn("day", F.to_date("bucket")).withColumn("commit", F.lit(commit)),
@@ -123,9 +124,9 @@ class Schedule:
         known = new.where("user_id IS NOT NULL")
         if commits:
             days = [r["day"] for r in new.select("day").distinct().collect()]
-            pairs = new.select("log", "bucket", "user_id").distinct()
             before = self._partials().where(F.col("commit").isin(commits) & F.col("day").isin(days))
-            known = known.unionByName(before.join(pairs, ["log", "bucket", "user_id"], "left_semi"))
+            known = known.unionByName(before.where("user_id IS NOT NULL"))
+        known = rollup.dealt_out(known.select("log", "bucket", "user_id", "run", "tail"), "bucket", "user_id")
         first = known.groupBy("log", "bucket", "user_id").agg(F.min("run").alias("any"), F.min(in_tail("run")).alias("tail"))
         one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
         entries = F.array(F.struct(F.col("any").alias("run"), one.alias("users"), none.alias("tail_users")),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import tables
 from tables import dataset
 from metricwatch.functions.timefns import ntz
+from metricwatch.operators import rollup
 from metricwatch.plans import checks, product, schedule
 from metricwatch.sources import tables as sources
 
@@ -86,3 +87,11 @@ def test_without_events_there_are_no_verdicts(spark, root, tmp_path):
     for name in ("feed_actions", "message_actions", "alert_log"):
         tables.write(folder, name, [])
     assert schedule.monitor_schedule_run(spark, folder, FIRST, LAST, root=root).collect() == []
+
+
+def test_events_are_counted_in_tasks_of_bounded_size(spark, root, monkeypatch):
+    monkeypatch.setattr(rollup, "ROWS_A_TASK", 200)
+    runs = schedule.Schedule(spark, dataset("sf0.001"), FIRST, 900, root)
+    stored = runs._store_partials(-1, 0, "first")
+    tasks = {os.path.basename(name)[:10] for name in stored.inputFiles()}
+    assert len(tasks) > stored.count() // 400 > 2
