@@ -1,12 +1,12 @@
 """Roll raw event logs up into bucketed product metrics.
 
 Both logs are aggregated in two stages: first per (bucket, user), then per
-bucket.  The first stage is what makes the distinct-user count exact and cheap:
-partial aggregation folds every busy account (a crawler can hold a tenth of all
-rows) into one row per bucket and map task before anything is shuffled, and the
-second shuffle carries one row per (bucket, user).  This is the same plan Spark
-picks for a single ``count(DISTINCT user_id)``, written out so that several row
-subsets ("variants") share one scan and one shuffle.
+bucket.  The first stage is what makes the distinct-user count exact.  A log has
+nearly as many (bucket, user) pairs as rows, so grouping them takes memory in
+proportion to the rows of a task; the rows are therefore dealt out by bucket and
+user to tasks of bounded size.  A busy account (a crawler can hold a tenth of all
+rows) is spread over its buckets.  Several row subsets ("variants") share one
+scan and one shuffle.
 """
 
 from __future__ import annotations
@@ -49,9 +49,17 @@ def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` by ``keys`` in as many partitions as keep each near ``ROWS_A_TASK`` rows.
 
     Grouping by these keys, or by more than these, then needs no further shuffle, and the memory
-    of a task doesn't grow with the table.
+    of a task doesn't grow with the table.  Rows that fit one task stay as they are.
     """
-    return rows.repartition(1 + rows.count() // ROWS_A_TASK, *keys)
+    partitions = 1 + rows.count() // ROWS_A_TASK
+    return rows.repartition(partitions, *keys) if partitions > 1 else rows
+
+
+def _per_user(events: DataFrame, keys: Sequence[str], counted: dict[str, Column]) -> DataFrame:
+    """How many rows meet each of the ``counted`` conditions, per ``keys``, bucket and user."""
+    marked = events.select(*keys, "bucket", "user_id", *[met.alias(name) for name, met in counted.items()])
+    return (dealt_out(marked, "bucket", "user_id").groupBy(*keys, "bucket", "user_id")
+            .agg(*[F.count_if(name).alias(name) for name in counted]))
 
 
 def ctr_of(likes: Column, views: Column) -> Column:
@@ -83,13 +91,11 @@ def feed_rollup(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
             F.count_if(is_view).alias("views"), F.count_if(is_like).alias("likes"))
         return approx.withColumn("ctr", ctr_of(F.col("likes"), F.col("views"))).select(
             *keys, "bucket", *FEED_COLUMNS)
-    stage1 = []
+    stage1 = {}
     for sfx, pred in variants.items():
         p = F.lit(True) if pred is None else pred
-        stage1 += [F.count_if(p).alias(f"n{sfx}"),
-                   F.count_if(p & is_view).alias(f"v{sfx}"),
-                   F.count_if(p & is_like).alias(f"l{sfx}")]
-    per_user = ev.groupBy(*keys, "bucket", "user_id").agg(*stage1)
+        stage1 |= {f"n{sfx}": p, f"v{sfx}": p & is_view, f"l{sfx}": p & is_like}
+    per_user = _per_user(ev, keys, stage1)
     stage2 = []
     for sfx in variants:
         stage2 += [F.sum(f"n{sfx}").alias(f"rows{sfx}"),
@@ -120,11 +126,8 @@ def message_rollup(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
         return ev.groupBy(*keys, "bucket").agg(
             F.approx_count_distinct("user_id", 0.01).alias("msg_users"),
             F.count_if(F.col("user_id").isNotNull()).alias("messages"))
-    stage1 = []
-    for sfx, pred in variants.items():
-        p = F.lit(True) if pred is None else pred
-        stage1.append(F.count_if(p).alias(f"n{sfx}"))
-    per_user = ev.groupBy(*keys, "bucket", "user_id").agg(*stage1)
+    stage1 = {f"n{sfx}": F.lit(True) if pred is None else pred for sfx, pred in variants.items()}
+    per_user = _per_user(ev, keys, stage1)
     stage2 = []
     for sfx in variants:
         sender = F.col("user_id").isNotNull()

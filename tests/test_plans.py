@@ -66,3 +66,15 @@ def test_slices_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     built = slices._of_slices(events, {"views": F.col("action") == "view"})
     plan = built._jdf.queryExecution().optimizedPlan().toString()
     assert f", {1 + events.count() // 500}" in plan.partition("RepartitionByExpression")[2].partition("\n")[0]
+
+
+@pytest.mark.parametrize("roll_up, read", [(rollup.feed_rollup, sources.feed_actions),
+                                           (rollup.message_rollup, sources.message_actions)])
+def test_users_are_counted_in_tasks_of_bounded_size(spark, monkeypatch, roll_up, read):
+    events = read(spark, dataset("sf0.001"))
+    at_once = sorted(tuple(r) for r in roll_up(events).collect())
+    monkeypatch.setattr(rollup, "ROWS_A_TASK", 200)
+    dealt = roll_up(events)
+    plan = dealt._jdf.queryExecution().optimizedPlan().toString()
+    assert f", {1 + events.where('time IS NOT NULL').count() // 200}" in plan.partition("RepartitionByExpression")[2].partition("\n")[0]
+    assert sorted(tuple(r) for r in dealt.collect()) == at_once
